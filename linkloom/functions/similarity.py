@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import IntegerType
 
 from linkloom.functions.text import WS
 
@@ -62,7 +63,7 @@ def _make_lcs_udf():
     def lcs_batch(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([lcs(x, y) for x, y in zip(a, b)], dtype="int32")
 
-    return pandas_udf(lcs_batch, "int")
+    return pandas_udf(lcs_batch, IntegerType())
 
 
 # Vectorised entry point: LCS length of each pair, Arrow-batched.

@@ -41,13 +41,15 @@ def clean_cell(c: Column) -> Column:
     return F.when(~s.isin(*MISSING_SENTINELS), s)
 
 
-def lenient_bigint(c: Column) -> Column:
+def lenient_bigint(c: Column, stripped: bool = False) -> Column:
     """Parse text as a decimal number truncated toward zero, else NULL.
 
     Plain integers are cast exactly, so keys beyond 2^53 keep their digits;
     other numbers go through a double.  Results outside int64 become NULL.
+    Pass a column reference (``stripped=True`` when already stripped): the
+    text is used several times in the expression.
     """
-    s = strip_ws(c)
+    s = c if stripped else strip_ws(c)
     exact = F.when(s.rlike(_INTEGER), s.try_cast("bigint"))
     as_double = F.when(s.rlike(_DECIMAL), s.try_cast("double"))
     truncated = F.when(
@@ -57,9 +59,9 @@ def lenient_bigint(c: Column) -> Column:
     return F.when(s.rlike(_INTEGER), exact).otherwise(truncated)
 
 
-def lenient_double(c: Column) -> Column:
+def lenient_double(c: Column, stripped: bool = False) -> Column:
     """Parse text as a double; 'inf'/'infinity' with a sign are infinities, else NULL."""
-    s = strip_ws(c)
+    s = c if stripped else strip_ws(c)
     return (
         F.when(s.rlike(_DECIMAL), s.try_cast("double"))
         .when(s.rlike(_INFINITY), F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
@@ -72,15 +74,16 @@ def extract_year_digits(c: Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
-def parse_name_list(c: Column) -> Column:
+def parse_name_list(c: Column, parsed: Column | None = None) -> Column:
     """Turn list text into an array of names; never NULL.
 
     Text starting with '[' is strict JSON: an array of strings gives the
     strings, an array of objects gives each object's ``name`` ('' when absent),
     anything else gives [].  Other text is split on commas, parts trimmed and
-    empty parts dropped, keeping order and repeats.
+    empty parts dropped, keeping order and repeats.  ``parsed`` may hold
+    ``try_parse_json(c)`` computed in an earlier projection.
     """
-    v = F.try_parse_json(c)
+    v = F.try_parse_json(c) if parsed is None else parsed
     kind = F.schema_of_variant(v)
     strings = F.try_variant_get(v, "$", "array<string>")
     objects = F.transform(
