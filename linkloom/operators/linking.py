@@ -100,3 +100,25 @@ def classify_links(decisions: DataFrame, confirm: float = DEFAULT_CONFIRM) -> Da
     return decisions.where(F.col("match_method") == "fuzzy_title").select(
         "record_id", "entity_id", "confidence", classify(F.col("confidence"), confirm).alias("status_new")
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views): exact links of pending records.
+LINK_EXACT_SQL = """
+WITH p AS (
+  SELECT t.record_id FROM titles t
+  WHERE NOT EXISTS (SELECT 1 FROM title_issues i WHERE i.record_id = t.record_id)
+    AND NOT EXISTS (SELECT 1 FROM link_decisions d WHERE d.record_id = t.record_id)
+),
+c AS (
+  SELECT object AS claim, max(regexp_extract(subject, '[^/]*$')) AS entity_id
+  FROM kb_triples WHERE predicate = 'P4086' GROUP BY object
+)
+SELECT p.record_id, c.entity_id, 'exact_id' AS match_method, 1.0::DOUBLE AS confidence, 'matched' AS status
+FROM p JOIN c ON c.claim = CAST(p.record_id AS VARCHAR)
+"""
+
+CLASSIFY_LINKS_SQL = """
+SELECT record_id, entity_id, confidence,
+       CASE WHEN round_even(confidence, 4) >= 0.85 THEN 'matched' ELSE 'review' END AS status_new
+FROM link_decisions WHERE match_method = 'fuzzy_title'
+"""

@@ -140,3 +140,50 @@ def round_stats(accepted_lines: DataFrame, records: DataFrame, issues: DataFrame
         fetched.select(k, "*").join(quality.select(k, "*"), "_k").join(methods.select(k, "*"), "_k")
         .select("fetched", "quality_passed", "quality_failed", "exact_matched", "fuzzy_matched", "unmatched")
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the report queries.
+RECORD_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_records FROM titles"
+
+FLAGGED_RECORD_COUNT_SQL = "SELECT CAST(count(DISTINCT record_id) AS BIGINT) AS flagged_records FROM title_issues"
+
+STATUS_COUNTS_SQL = """
+SELECT CAST(count(*) FILTER (WHERE status = 'matched') AS BIGINT) AS matched,
+       CAST(count(*) FILTER (WHERE status = 'unmatched') AS BIGINT) AS unmatched,
+       CAST(count(*) FILTER (WHERE status = 'review') AS BIGINT) AS review
+FROM link_decisions
+"""
+
+CONFIDENCE_BANDS_SQL = """
+SELECT CAST(count(*) FILTER (WHERE confidence >= 0.95) AS BIGINT) AS band_high,
+       CAST(count(*) FILTER (WHERE confidence >= 0.85 AND confidence < 0.95) AS BIGINT) AS band_medium,
+       CAST(count(*) FILTER (WHERE confidence > 0 AND confidence < 0.85) AS BIGINT) AS band_low,
+       CAST(count(*) FILTER (WHERE confidence = 0) AS BIGINT) AS band_none
+FROM link_decisions
+"""
+
+MATCH_RATE_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE status = 'matched') AS m,
+         count(*) FILTER (WHERE status IN ('matched', 'unmatched', 'review')) AS n
+  FROM link_decisions
+)
+SELECT CASE WHEN n = 0 THEN NULL
+            ELSE CAST(round_even(CAST(1000 * m AS DECIMAL(38, 10)) / n, 0) / 10 AS DOUBLE) END AS match_rate
+FROM c
+"""
+
+TABLE_CENSUS_SQL = """
+SELECT 'titles' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM titles
+UNION ALL SELECT 'title_issues', CAST(count(*) AS BIGINT) FROM title_issues
+UNION ALL SELECT 'kb_entities', CAST(count(*) AS BIGINT) FROM kb_entities
+UNION ALL SELECT 'link_decisions', CAST(count(*) AS BIGINT) FROM link_decisions
+UNION ALL SELECT 'stage_marks', CAST(count(*) AS BIGINT) FROM stage_marks
+"""
+
+DUPLICATE_DECISIONS_SQL = """
+SELECT record_id, CAST(count(*) AS BIGINT) AS n_decisions,
+       CAST(count(DISTINCT (entity_id, match_method, confidence, status)) AS BIGINT) AS n_distinct,
+       min(matched_at) AS first_matched_at
+FROM link_decisions GROUP BY record_id HAVING count(*) >= 2
+"""

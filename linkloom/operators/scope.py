@@ -39,3 +39,26 @@ def recheck_scope(records: DataFrame, issues: DataFrame, links: DataFrame, since
         F.coalesce("fetched", F.lit(False)).alias("fetched"),
         F.coalesce("pending", F.lit(False)).alias("pending"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the scope queries.
+PENDING_RECORDS_SQL = """
+SELECT t.record_id FROM titles t
+WHERE NOT EXISTS (SELECT 1 FROM title_issues i WHERE i.record_id = t.record_id)
+  AND NOT EXISTS (SELECT 1 FROM link_decisions d WHERE d.record_id = t.record_id)
+"""
+
+RECORDS_WITHOUT_LINK_SQL = """
+SELECT t.record_id FROM titles t
+WHERE NOT EXISTS (SELECT 1 FROM link_decisions d WHERE d.record_id = t.record_id)
+"""
+
+RECORDS_PASSING_SQL = """
+SELECT t.record_id FROM titles t
+WHERE NOT EXISTS (SELECT 1 FROM title_issues i WHERE i.record_id = t.record_id)
+"""
+
+RECORDS_IN_SCOPE_SQL = """
+SELECT record_id, title, title_english, title_japanese FROM titles
+WHERE record_id IN (SELECT record_id FROM title_issues)
+"""

@@ -137,3 +137,55 @@ def invalid_responses(responses: DataFrame) -> DataFrame:
     """Responses whose body is not a JSON object with results.bindings; a round fails on any."""
     parsed = responses.select("response_id", "query_kind", "body", F.from_json("body", BINDINGS_SCHEMA).alias("b"))
     return parsed.where(F.col("b.results.bindings").isNull()).select("response_id", "query_kind", "body")
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the graph queries.
+ENTITY_ID_FROM_URI_SQL = """
+SELECT DISTINCT subject, regexp_extract(subject, '[^/]*$') AS entity_id FROM kb_triples
+"""
+
+RESOLVE_CLAIMS_SQL = """
+WITH c AS (
+  SELECT DISTINCT regexp_extract(subject, '[^/]*$') AS entity_id, object AS claim
+  FROM kb_triples WHERE predicate = 'P4086'
+)
+SELECT claim, max(entity_id) AS entity_id, CAST(count(*) AS BIGINT) AS n_claimants FROM c GROUP BY claim
+"""
+
+UNCLAIMED_ENTITIES_SQL = """
+WITH t AS (
+  SELECT regexp_extract(subject, '[^/]*$') AS entity_id, predicate, object, lang FROM kb_triples
+)
+SELECT entity_id,
+       coalesce(min(object) FILTER (WHERE predicate = 'rdfs:label' AND lang = 'en'), '') AS label_en,
+       coalesce(min(object) FILTER (WHERE predicate = 'rdfs:label' AND lang = 'ja'), '') AS label_ja
+FROM t GROUP BY entity_id
+HAVING bool_or(predicate = 'P31' AND regexp_extract(object, '[^/]*$') = 'Q63952888')
+   AND NOT bool_or(predicate = 'P4086')
+"""
+
+ENTITIES_BY_CLAIM_SQL = """
+WITH t AS (
+  SELECT regexp_extract(subject, '[^/]*$') AS entity_id, predicate, object, lang FROM kb_triples
+),
+f AS (
+  SELECT entity_id,
+         coalesce(min(object) FILTER (WHERE predicate = 'rdfs:label' AND lang = 'en'), '') AS label_en,
+         coalesce(min(object) FILTER (WHERE predicate = 'rdfs:label' AND lang = 'ja'), '') AS label_ja,
+         coalesce(min(object) FILTER (WHERE predicate = 'schema:description' AND lang = 'en'), '') AS description_en
+  FROM t GROUP BY entity_id
+),
+m AS (
+  SELECT DISTINCT k.record_id, t.entity_id FROM t
+  JOIN (SELECT DISTINCT record_id FROM titles) k ON t.object = CAST(k.record_id AS VARCHAR)
+  WHERE t.predicate = 'P4086'
+)
+SELECT m.record_id, m.entity_id, f.label_en, f.label_ja, f.description_en FROM m JOIN f USING (entity_id)
+"""
+
+BOUNDED_POOL_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY entity_id) AS BIGINT) AS pool_rank, entity_id, label_en, label_ja
+  FROM (""" + UNCLAIMED_ENTITIES_SQL + """)
+) WHERE pool_rank <= 1000
+"""
