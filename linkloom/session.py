@@ -43,3 +43,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Hint a broadcast only after counting the side; otherwise leave it to the planner."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when the input has fewer partitions than the cluster has cores.
+
+    A few large landed files can arrive as fewer splits than cores; CPU-heavy
+    per-line parsing then runs on a few tasks.  Inputs already split finer
+    than the default parallelism are left alone, so no shuffle is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.sequence import ordinal_within
 from linkloom.functions.text import is_blank
+from linkloom.session import broadcast_if_small, spread
 
 # Candidate delimiters, in tie-break order (comma wins a tie).
 DELIMITERS = (",", ";", "\t", "|")
 BOM = "\ufeff"
+# Files whose layouts may be broadcast to the line scan (about 1 KB each).
+MAX_BROADCAST_FILES = 50_000
 
 
 def _split_pattern(d: str) -> str:
@@ -84,7 +87,10 @@ def scan(lines: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """Non-blank data lines of every CSV file with the file's header and the line's cells."""
     layout = layouts(lines) if layout is None else layout
     keep = [c for c in layout.columns if c not in ("n_columns", "has_bom")]
-    return data_lines(lines).join(layout.select(*keep), "source_file").withColumn(
+    # One small row per file: broadcast it when the file count allows, so the
+    # lines are parsed where they are read, without a shuffle.
+    per_file = broadcast_if_small(layout.select(*keep), MAX_BROADCAST_FILES)
+    return spread(data_lines(lines)).join(per_file, "source_file").withColumn(
         "cells", split_cells(F.col("line"), F.col("delimiter"))
     )
 
