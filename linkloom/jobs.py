@@ -418,8 +418,12 @@ def extract_year(spark, folder):
     )
 
 
-def harmonise_csv_rows(spark, folder, extract_year: bool = False):
-    return H.harmonise_csv_rows(_t(spark, folder, "feed_lines"), extract_year)
+def harmonise_csv_rows(spark, folder, extract_year: bool = False, quarantine: str | None = None):
+    """Typed records of accepted lines; rejected lines are written to a quarantine folder first."""
+    lines = _t(spark, folder, "feed_lines")
+    quarantine = quarantine or os.path.join(job_folder(spark, "harmonise", os.path.abspath(folder)), "quarantine")
+    H.quarantine(lines).write.mode("overwrite").parquet(quarantine)
+    return H.harmonise_csv_rows(lines, extract_year)
 
 
 def ingest_counts(spark, folder):

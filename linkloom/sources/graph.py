@@ -19,6 +19,7 @@ CLASS_PREDICATE = "P31"
 SERIES_CLASS = "Q63952888"
 LABEL_PREDICATE = "rdfs:label"
 DESCRIPTION_PREDICATE = "schema:description"
+CLAIM_VARIABLE = "malId"
 
 
 def entity_ids(triples: DataFrame) -> DataFrame:
@@ -102,11 +103,11 @@ def unclaimed_entities(triples: DataFrame) -> DataFrame:
 
 def bounded_pool(triples: DataFrame, offset: int = 0, limit: int = 1000) -> DataFrame:
     """A window of the pool in entity_id order: positions offset+1 .. offset+limit."""
-    pool = unclaimed_entities(triples)
-    ranked = pool.withColumn("pool_rank", F.row_number().over(Window.orderBy("entity_id")).cast("bigint"))
-    return ranked.where((F.col("pool_rank") > offset) & (F.col("pool_rank") <= offset + limit)).select(
-        "pool_rank", "entity_id", "label_en", "label_ja"
-    )
+    # A top-k over the pool (each task keeps at most offset + limit rows),
+    # then ranks over that small window only.
+    window = unclaimed_entities(triples).orderBy("entity_id").offset(offset).limit(limit)
+    ranked = window.withColumn("pool_rank", (F.row_number().over(Window.orderBy("entity_id")) + offset).cast("bigint"))
+    return ranked.select("pool_rank", "entity_id", "label_en", "label_ja")
 
 
 # Shape of a landed graph-query response.
@@ -119,14 +120,19 @@ def bindings_flatten(responses: DataFrame) -> DataFrame:
         "response_id", F.from_json("body", BINDINGS_SCHEMA).alias("b")
     ).select("response_id", F.posexplode(F.col("b.results.bindings")).alias("position", "bd"))
 
-    def value(var: str) -> F.Column:
-        return F.try_element_at(F.col("bd"), F.lit(var))["value"]
+    def value(var) -> F.Column:
+        return F.try_element_at(F.col("bd"), var if isinstance(var, F.Column) else F.lit(var))["value"]
 
+    # The claimed-key variable is the one whose name ends in "Id" (malId by default).
+    claim_var = F.coalesce(
+        F.when(F.map_contains_key("bd", CLAIM_VARIABLE), F.lit(CLAIM_VARIABLE)),
+        F.array_min(F.filter(F.map_keys("bd"), lambda k: k.endswith("Id"))),
+    )
     return parsed.select(
         "response_id",
         F.col("position").cast("int").alias("position"),
         entity_id_from_uri(value("item")).alias("entity_id"),
-        value("malId").alias("claimed"),
+        value(claim_var).alias("claimed"),
         F.coalesce(value("itemLabel"), F.lit("")).alias("label_en"),
         F.coalesce(value("jaLabel"), F.lit("")).alias("label_ja"),
         F.coalesce(value("description"), F.lit("")).alias("description_en"),
