@@ -439,8 +439,12 @@ def bounded_ingest(spark, folder, max_items: int | None = 1000):
 def resume_files(spark, folder):
     marks = _t(spark, folder, "stage_marks").where(F.col("stage") == "fetch_csv").select("last_value").first()
     cursor = rounds.split_cursor(marks["last_value"] if marks else None)
-    out = rounds.accepted_after_cursor(_t(spark, folder, "feed_lines"), cursor).where(F.col("accepted"))
-    return out.select("source_file", "line_no", "record_id")
+    lines = _t(spark, folder, "feed_lines")
+    if cursor is not None:
+        lines = lines.where(F.col("source_file") >= F.lit(cursor[0]))
+    checked = H.harmonise_lines(lines).select("source_file", "line_no", "record_id", "accepted")
+    accepted, _ = rounds.after_cursor(checked, cursor)
+    return accepted.select("source_file", "line_no", "record_id")
 
 
 # --- API pages -------------------------------------------------------------

@@ -32,10 +32,13 @@ from linkloom.functions.similarity import (
     token_sort_key,
 )
 from linkloom.functions.text import is_blank
+from linkloom.session import broadcast_if_small
 
 RECORD_SLOTS = ("title", "title_english", "title_japanese")
 ENTITY_SLOTS = ("label_en", "label_ja")
 SHORT_KEY = 10
+# Entity-key segments (a few short strings per key) are broadcast up to this many rows.
+SEGMENT_BROADCAST_ROWS = 2_000_000
 MINHASH_BANDS = 32
 MINHASH_ROWS = 3
 
@@ -126,37 +129,61 @@ def _record_substrings(rkeys: DataFrame, num: int, den: int) -> DataFrame:
     )
 
 
-def _verify(pairs: DataFrame, num: int, den: int) -> DataFrame:
-    """Native filters, then the LCS scorer on survivors; keeps pairs reaching the threshold."""
+def _native_filters(pairs: DataFrame, num: int, den: int) -> DataFrame:
+    """Length bound and bounded Levenshtein (lev <= indel distance), both lossless and JVM-side."""
     budget = indel_budget(F.col("la"), F.col("lb"), num, den)
-    survivors = (
+    return (
         pairs.where(compatible_lengths(F.col("la"), F.col("lb"), num, den))
         .withColumn("_d", budget)
         .where(F.expr("levenshtein(rkey, ekey, _d)") >= 0)
         .drop("_d")
     )
-    scored = survivors.withColumn("lcs", lcs_udf("rkey", "ekey"))
+
+
+def _score(pairs: DataFrame, num: int, den: int) -> DataFrame:
+    """The LCS scorer on distinct surviving pairs; keeps pairs reaching the threshold."""
+    scored = pairs.withColumn("lcs", lcs_udf("rkey", "ekey"))
     return scored.where(passes(F.col("lcs"), F.col("la"), F.col("lb"), num, den)).select(
         "rkey", "ekey", "la", "lb", "lcs"
     )
 
 
+def _verify(pairs: DataFrame, num: int, den: int) -> DataFrame:
+    """Filters on the raw pairs, then deduplicate the few survivors and score them."""
+    return _score(_native_filters(pairs, num, den).distinct(), num, den)
+
+
 def key_pairs_exact(rkeys: DataFrame, ekeys: DataFrame, threshold: float) -> DataFrame:
-    """All distinct (rkey, ekey) pairs with score >= threshold, found losslessly."""
+    """All distinct (rkey, ekey) pairs with score >= threshold, found losslessly.
+
+    Every filter is a function of the pair, so all of them run on the raw
+    join output, map-side; only the few survivors are deduplicated and scored.
+    """
     num, den = threshold_fraction(threshold)
-    segs = _segments(ekeys, num, den)
+    if 3 * num <= 2 * den:
+        return _verify(_char_overlap_candidates(rkeys, ekeys, num, den), num, den)
+    segs = broadcast_if_small(_segments(ekeys, num, den), SEGMENT_BROADCAST_ROWS)
     subs = _record_substrings(rkeys, num, den)
     d = indel_budget(F.col("la"), F.col("lb"), num, den)
+    # A segment found at shift s = q - p needs at least |s| indels before it
+    # and |(la - lb) - s| after it, so both together must fit the budget.
+    shift = F.col("q") - F.col("p")
     cands = (
         subs.join(segs, "seg")
-        .where(compatible_lengths(F.col("la"), F.col("lb"), num, den))
-        .where(F.abs(F.col("q") - F.col("p")) <= d)
+        .where(F.abs(shift) + F.abs(F.col("la") - F.col("lb") - shift) <= d)
         .select("rkey", "ekey", "la", "lb")
-        .distinct()
     )
     return _verify(cands, num, den)
 
 
+def _char_overlap_candidates(rkeys: DataFrame, ekeys: DataFrame, num: int, den: int) -> DataFrame:
+    """For thresholds of 2/3 or less segments would be empty; pairs then need a character overlap of t*N/2."""
+    over = _char_overlap_pairs(rkeys, ekeys).join(rkeys, "rkey").join(ekeys, "ekey")
+    return over.where(F.lit(2 * den) * F.col("overlap") >= F.lit(num) * (F.col("la") + F.col("lb"))).select(
+        "rkey", "ekey", "la", "lb"
+    )
+
+
 def _minhash_bands(keys: DataFrame, key: str, bands: int, rows: int) -> DataFrame:
     pad = "\u0001\u0001"
     padded = F.concat(F.lit(pad), F.col(key), F.lit(pad))

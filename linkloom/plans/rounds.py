@@ -63,23 +63,28 @@ def split_cursor(value: str | None) -> tuple[str, int] | None:
         return f, 0
 
 
-def accepted_after_cursor(lines: DataFrame, cursor: tuple[str, int] | None) -> DataFrame:
-    """Harmonised lines of files at or after the cursor, with acc_no (accepted ordinal in the file).
-
-    Rejected lines are kept (acc_no NULL) so they can be counted and set
-    aside; accepted lines of the cursor file up to its N-th are dropped.
+def after_cursor(checked: DataFrame, cursor: tuple[str, int] | None) -> tuple[DataFrame, DataFrame]:
+    """Split checked lines into (accepted, rejected) lines beyond a 'FILE:N' cursor.
+
+    Accepted lines carry acc_no, their accepted ordinal within the file.  The
+    cursor's boundary is the line of FILE's N-th accepted record; lines of
+    FILE up to it and lines of files named before FILE are already loaded.
+    ``checked`` should be a stored table or cheap to recompute: the ordinal
+    reads it twice.
     """
-    if cursor is not None:
-        lines = lines.where(F.col("source_file") >= F.lit(cursor[0]))
-    checked = H.harmonise_lines(lines)
     acc = ordinal_within(checked.where(F.col("accepted")), ["source_file"], ["line_no"], "acc_no")
-    rej = checked.where(~F.col("accepted")).withColumn("acc_no", F.lit(None).cast("bigint"))
-    out = acc.unionByName(rej)
-    if cursor is not None:
-        f, n = cursor
-        out = out.where((F.col("source_file") > F.lit(f)) | F.col("acc_no").isNull() | (F.col("acc_no") > F.lit(n)))
-        out = out.where((F.col("source_file") > F.lit(f)) | (F.col("line_no") > F.lit(0)))
-    return out
+    rej = checked.where(~F.col("accepted"))
+    if cursor is None:
+        return acc, rej
+    f, n = cursor
+    boundary = 0
+    if n > 0:
+        row = acc.where((F.col("source_file") == F.lit(f)) & (F.col("acc_no") == F.lit(n))).select("line_no").first()
+        boundary = row["line_no"] if row is not None else (1 << 62)
+    beyond = (F.col("source_file") > F.lit(f)) | (
+        (F.col("source_file") == F.lit(f)) & (F.col("line_no") > F.lit(boundary))
+    )
+    return acc.where(beyond), rej.where(beyond)
 
 
 def take_first(accepted: DataFrame, max_items: int | None) -> DataFrame:
@@ -91,33 +96,44 @@ def take_first(accepted: DataFrame, max_items: int | None) -> DataFrame:
 
 
 def csv_ingest(rnd: Round, lines: DataFrame, run_ts, max_items: int | None = None) -> dict:
-    """Read landed CSV lines after the cursor, upsert the catalog and advance the cursor."""
+    """Read landed CSV lines after the cursor, upsert the catalog and advance the cursor.
+
+    The lines of files at or after the cursor are parsed once into a round
+    table; the cap, the quarantine and the per-file counts all read it.
+    """
     cursor = split_cursor(read_mark(rnd, "fetch_csv"))
-    candidates = accepted_after_cursor(lines, cursor)
-    taken = take_first(candidates.where(F.col("accepted")), max_items)
-    staged = rnd.write("round_csv_taken", H.typed(taken, keep=("acc_no",)))
-    # Lines up to the last taken one are settled this round; rejected lines
-    # among them go to the quarantine and the per-file counts.
-    last = staged.agg(F.max(F.struct("source_file", "line_no", "acc_no")).alias("m")).first()["m"]
-    settled = candidates
+    if cursor is not None:
+        lines = lines.where(F.col("source_file") >= F.lit(cursor[0]))
+    checked = rnd.write(
+        "round_csv_lines", H.typed(H.harmonise_lines(lines), keep=("accepted", "reason"))
+    )
+    accepted, rejected = after_cursor(checked, cursor)
+    staged = rnd.write("round_csv_taken", take_first(accepted, max_items))
+    summary = staged.agg(
+        F.max(F.struct("source_file", "line_no", "acc_no")).alias("m"), F.count(F.lit(1)).alias("n")
+    ).first()
+    last = summary["m"]
     if last is not None and max_items:
         f, n = last["source_file"], last["line_no"]
-        settled = candidates.where(
+        rejected = rejected.where(
             (F.col("source_file") < F.lit(f)) | ((F.col("source_file") == F.lit(f)) & (F.col("line_no") <= F.lit(n)))
         )
-    rnd.write("quarantine", settled.where(~F.col("accepted")).select(
+    rnd.write("quarantine", rejected.select(
         "source_file", "line_no", "reason", F.lit(run_ts).cast("timestamp").alias("quarantined_at")
     ))
-    rnd.write("ingest_counts", settled.groupBy("source_file").agg(
-        F.count(F.when(F.col("accepted"), 1)).cast("bigint").alias("loaded"),
-        F.count(F.when(~F.col("accepted"), 1)).cast("bigint").alias("skipped"),
+    loaded = staged.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded"))
+    skipped = rejected.groupBy("source_file").agg(F.count(F.lit(1)).alias("skipped"))
+    rnd.write("ingest_counts", loaded.join(skipped, "source_file", "full").select(
+        "source_file",
+        F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
+        F.coalesce("skipped", F.lit(0)).cast("bigint").alias("skipped"),
     ))
     incoming = staged.withColumn("raw_json", H.csv_payload(staged))
     titles = upsert_records(rnd.read("titles"), incoming, ["source_file", "line_no"], run_ts, extra=("raw_json",))
     rnd.write("titles", titles.select(*TITLE_COLUMNS))
     if last is not None:
         write_marks(rnd, {"fetch_csv": f"{last['source_file']}:{last['acc_no']}"}, run_ts)
-    return {"fetched": staged.count(), "ingested": staged.select("record_id").distinct()}
+    return {"fetched": summary["n"], "ingested": staged.select("record_id").distinct()}
 
 
 def page_ingest(rnd: Round, pages: DataFrame, run_ts, max_pages: int | None = 2) -> dict:
