@@ -11,7 +11,10 @@ equi-join on signatures, never from a cross join:
   of them unchanged, within D positions of where it sits in the entity key.
   Record keys emit their substrings of the segment lengths; the join on the
   substring text is lossless.  Length, position and a bounded native
-  ``levenshtein`` filter run before the LCS scorer sees a pair.
+  ``levenshtein`` filter run before the LCS scorer sees a pair.  For
+  thresholds of 2/3 or less segments would be empty; candidates then come
+  from prefix filtering on character multisets (rarest characters first),
+  which is lossless for any threshold.
 * ``minhash`` mode bands MinHash signatures of character trigrams for keys
   of 10 code points or more, and uses the exact mode for shorter keys.  It
   may miss a pair but never returns one below the threshold.
@@ -32,13 +35,17 @@ from linkloom.functions.similarity import (
     token_sort_key,
 )
 from linkloom.functions.text import is_blank
-from linkloom.session import broadcast_if_small
+from linkloom.session import broadcast_if_small, cut_lineage
 
 RECORD_SLOTS = ("title", "title_english", "title_japanese")
 ENTITY_SLOTS = ("label_en", "label_ja")
 SHORT_KEY = 10
 # Entity-key segments (a few short strings per key) are broadcast up to this many rows.
 SEGMENT_BROADCAST_ROWS = 2_000_000
+# Distinct character tokens (alphabet times repeats) are broadcast up to this many rows.
+TOKEN_BROADCAST_ROWS = 1_000_000
+# Descending thresholds below the accept threshold that the best-candidate search walks.
+BEST_LEVELS = (0.7, 0.5, 0.3)
 MINHASH_BANDS = 32
 MINHASH_ROWS = 3
 
@@ -148,8 +155,14 @@ def _score(pairs: DataFrame, num: int, den: int) -> DataFrame:
     )
 
 
-def _verify(pairs: DataFrame, num: int, den: int) -> DataFrame:
-    """Filters on the raw pairs, then deduplicate the few survivors and score them."""
+def _verify(pairs: DataFrame, num: int, den: int, dedupe_first: bool = False) -> DataFrame:
+    """Filters on the raw pairs, then deduplicate the few survivors and score them.
+
+    With ``dedupe_first`` the pairs are made distinct before the filters, for
+    candidate sets that repeat a pair many times (one row per shared token).
+    """
+    if dedupe_first:
+        return _score(_native_filters(pairs.distinct(), num, den), num, den)
     return _score(_native_filters(pairs, num, den).distinct(), num, den)
 
 
@@ -161,7 +174,7 @@ def key_pairs_exact(rkeys: DataFrame, ekeys: DataFrame, threshold: float) -> Dat
     """
     num, den = threshold_fraction(threshold)
     if 3 * num <= 2 * den:
-        return _verify(_char_overlap_candidates(rkeys, ekeys, num, den), num, den)
+        return key_pairs_prefix(rkeys, ekeys, threshold)
     segs = broadcast_if_small(_segments(ekeys, num, den), SEGMENT_BROADCAST_ROWS)
     subs = _record_substrings(rkeys, num, den)
     d = indel_budget(F.col("la"), F.col("lb"), num, den)
@@ -176,14 +189,6 @@ def key_pairs_exact(rkeys: DataFrame, ekeys: DataFrame, threshold: float) -> Dat
     return _verify(cands, num, den)
 
 
-def _char_overlap_candidates(rkeys: DataFrame, ekeys: DataFrame, num: int, den: int) -> DataFrame:
-    """For thresholds of 2/3 or less segments would be empty; pairs then need a character overlap of t*N/2."""
-    over = _char_overlap_pairs(rkeys, ekeys).join(rkeys, "rkey").join(ekeys, "ekey")
-    return over.where(F.lit(2 * den) * F.col("overlap") >= F.lit(num) * (F.col("la") + F.col("lb"))).select(
-        "rkey", "ekey", "la", "lb"
-    )
-
-
 def _minhash_bands(keys: DataFrame, key: str, bands: int, rows: int) -> DataFrame:
     pad = "\u0001\u0001"
     padded = F.concat(F.lit(pad), F.col(key), F.lit(pad))
@@ -249,25 +254,96 @@ def best_per_record(matches: DataFrame) -> DataFrame:
     )
 
 
-def _char_overlap_pairs(rkeys: DataFrame, ekeys: DataFrame) -> DataFrame:
-    """Pairs sharing at least one character, with their multiset character overlap."""
-    def chars(df: DataFrame, key: str) -> DataFrame:
-        exploded = df.select(key, F.explode(F.split(F.col(key), "")).alias("ch"))
-        return exploded.groupBy(key, "ch").agg(F.count(F.lit(1)).alias("c"))
+def _char_tokens(keys: DataFrame, key: str, length: str) -> DataFrame:
+    """(key, length, ch, occ): every code point of a key, the i-th repeat of a character numbered i.
+
+    Tokens make the character multiset a set, so the multiset overlap of two
+    keys, an upper bound of their LCS, is the size of a set intersection.
+    Computed within each row; nothing is shuffled.
+    """
+    chars = F.regexp_extract_all(F.col(key), F.lit("(?s)."), 0)
+    ordered = F.array_sort(chars)
+    toks = F.transform(
+        ordered, lambda c, i: F.struct(c.alias("ch"), (i + 2 - F.array_position(ordered, c)).cast("int").alias("occ"))
+    )
+    return keys.select(key, length, F.inline(toks))
+
+
+def ranked_tokens(rkeys: DataFrame, ekeys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tokens of both sides ranked within each key, rarest first (ties by character, then repeat).
+
+    Frequencies count keys of both sides; the token table is bounded by the
+    alphabet times the largest repeat count, so it is broadcast when small.
+    """
+    rt = _char_tokens(rkeys, "rkey", "la")
+    et = _char_tokens(ekeys, "ekey", "lb")
+    freq = (
+        rt.select("ch", "occ").unionByName(et.select("ch", "occ"))
+        .groupBy("ch", "occ").agg(F.count(F.lit(1)).alias("f"))
+    )
+    freq = broadcast_if_small(freq, TOKEN_BROADCAST_ROWS)
+
+    def rank(t: DataFrame, key: str) -> DataFrame:
+        w = Window.partitionBy(key).orderBy("f", "ch", "occ")
+        return t.join(freq, ["ch", "occ"]).withColumn("r", F.row_number().over(w)).drop("f")
+
+    return rank(rt, "rkey"), rank(et, "ekey")
+
+
+def _prefix(tokens: DataFrame, length: str, num: int, den: int) -> DataFrame:
+    """The first |x| - ceil(|x| * t / (2 - t)) + 1 tokens of each key.
+
+    A pair scoring t or more has multiset overlap of at least t * |x| / (2 - t)
+    on either side (the length bound gives |y| >= t * |x| / (2 - t)), so in one
+    global token order the two prefixes share a token.
+    """
+    n = F.col(length)
+    g = 2 * den - num
+    alpha = F.floor((n * F.lit(num) + F.lit(g - 1)) / F.lit(g))
+    return tokens.where(F.col("r") <= n - alpha + 1)
+
+
+def _prefix_candidates(rtok: DataFrame, etok: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs whose prefixes share a token and whose lengths are compatible: (rkey, ekey, la, lb)."""
+    rp = _prefix(rtok, "la", num, den).select("rkey", "la", "ch", "occ")
+    ep = _prefix(etok, "lb", num, den).select("ekey", "lb", "ch", "occ")
+    return (
+        rp.join(ep, ["ch", "occ"])
+        .where(compatible_lengths(F.col("la"), F.col("lb"), num, den))
+        .select("rkey", "ekey", "la", "lb")
+    )
+
+
+def key_pairs_prefix(rkeys: DataFrame, ekeys: DataFrame, threshold: float) -> DataFrame:
+    """All distinct (rkey, ekey) pairs with score >= threshold, by prefix filtering; lossless for any threshold."""
+    num, den = threshold_fraction(threshold)
+    rtok, etok = ranked_tokens(rkeys, ekeys)
+    return _verify(_prefix_candidates(rtok, etok, num, den), num, den, dedupe_first=True)
+
 
-    rc = chars(rkeys, "rkey").withColumnRenamed("c", "ca")
-    ec = chars(ekeys, "ekey").withColumnRenamed("c", "cb")
-    return rc.join(ec, "ch").groupBy("rkey", "ekey").agg(F.sum(F.least("ca", "cb")).alias("overlap"))
+def _shared_character_pairs(rtok: DataFrame, etok: DataFrame) -> DataFrame:
+    """Pairs sharing at least one character (score above 0), scored: (rkey, ekey, la, lb, lcs)."""
+    first = (F.col("occ") == 1)
+    pairs = (
+        rtok.where(first).select("rkey", "la", "ch")
+        .join(etok.where(first).select("ekey", "lb", "ch"), "ch")
+        .select("rkey", "ekey", "la", "lb")
+        .distinct()
+    )
+    return pairs.withColumn("lcs", lcs_udf("rkey", "ekey")).where(F.col("lcs") > 0)
 
 
-def best_candidate(records: DataFrame, pool: DataFrame, threshold: float = 0.85) -> DataFrame:
+def best_candidate(
+    records: DataFrame, pool: DataFrame, threshold: float = 0.85, levels: tuple[float, ...] = BEST_LEVELS
+) -> DataFrame:
     """Each record's best pool entity over all name pairs (score > 0), no threshold.
 
-    Records with a pair at ``threshold`` or above are settled by the lossless
-    signature join.  For the rest, pairs sharing a character are bounded by
-    their character overlap (L <= overlap); a first pass scores each record's
-    five most promising pairs, and only pairs whose bound can still beat that
-    score are scored in the second pass.
+    The search walks down descending thresholds.  Each level finds every pair
+    at or above it (the signature join first, then prefix filtering), so a
+    record with a pair there has its exact best among them and leaves the
+    search.  Only records with no pair at the lowest level are compared with
+    every entity sharing a character with them.  Each level's result is
+    written to the checkpoint folder, which keeps the plans short.
     """
     rn = _keys(record_names(records)).withColumnRenamed("key", "rkey").withColumnRenamed("len", "la")
     en = _keys(entity_names(pool)).withColumnRenamed("key", "ekey").withColumnRenamed("len", "lb")
@@ -276,28 +352,29 @@ def best_candidate(records: DataFrame, pool: DataFrame, threshold: float = 0.85)
     rmap = rn.select("record_id", "rkey").distinct()
     emap = en.select("entity_id", "ekey").distinct()
 
-    high = key_pairs_exact(rkeys, ekeys, threshold)
-    high_best = best_per_record(
-        high.join(rmap, "rkey").join(emap, "ekey")
-        .withColumn("score", lcs_score(F.col("lcs"), F.col("la"), F.col("lb")))
-    )
-    rest = rmap.join(high_best.select("record_id"), "record_id", "left_anti")
-    rest_keys = rkeys.join(rest.select("rkey").distinct(), "rkey", "left_semi")
-    over = (
-        _char_overlap_pairs(rest_keys, ekeys)
-        .join(rest_keys, "rkey").join(ekeys, "ekey")
-        .withColumn("bound", F.lit(2.0) * F.col("overlap") / (F.col("la") + F.col("lb")))
-        .join(rest, "rkey").join(emap, "ekey")
-    )
-    w = Window.partitionBy("record_id").orderBy(F.desc("bound"), "entity_id")
-    first = over.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 5).drop("_r")
-    first_scored = first.withColumn("lcs", lcs_udf("rkey", "ekey")).withColumn(
-        "score", lcs_score(F.col("lcs"), F.col("la"), F.col("lb"))
-    )
-    floor_ = first_scored.groupBy("record_id").agg(F.max("score").alias("floor"))
-    second = over.join(floor_, "record_id").where(F.col("bound") >= F.col("floor"))
-    scored = second.withColumn("lcs", lcs_udf("rkey", "ekey")).withColumn(
-        "score", lcs_score(F.col("lcs"), F.col("la"), F.col("lb"))
-    ).where(F.col("score") > 0)
-    low_best = best_per_record(scored)
-    return high_best.unionByName(low_best).select("record_id", "entity_id", "score")
+    rtok, etok = ranked_tokens(rkeys, ekeys)
+    rtok, etok = cut_lineage(rtok), cut_lineage(etok)
+    open_map = rmap
+    found = []
+    steps = [threshold, *[t for t in levels if t < threshold], None]
+    for t in steps:
+        open_keys = open_map.select("rkey").distinct()
+        if t is None:
+            pairs = _shared_character_pairs(rtok.join(open_keys, "rkey", "left_semi"), etok)
+        elif 3 * threshold_fraction(t)[0] > 2 * threshold_fraction(t)[1]:
+            pairs = key_pairs_exact(rkeys.join(open_keys, "rkey", "left_semi"), ekeys, t)
+        else:
+            num, den = threshold_fraction(t)
+            cands = _prefix_candidates(rtok.join(open_keys, "rkey", "left_semi"), etok, num, den)
+            pairs = _verify(cands, num, den, dedupe_first=True)
+        best = cut_lineage(best_per_record(
+            pairs.join(open_map, "rkey").join(emap, "ekey")
+            .withColumn("score", lcs_score(F.col("lcs"), F.col("la"), F.col("lb")))
+        ))
+        found.append(best.select("record_id", "entity_id", "score"))
+        if t is not None:
+            open_map = cut_lineage(open_map.join(best.select("record_id"), "record_id", "left_anti"))
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out

@@ -56,3 +56,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and return it with a short plan.
+
+    Used between the steps of iterative jobs, so a lost executor recomputes
+    one step, not the whole chain.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(state_root(spark))
+    return df.checkpoint(eager=True)

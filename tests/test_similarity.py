@@ -73,3 +73,55 @@ def test_best_candidate_tie_goes_to_smallest_entity(spark):
                                 "entity_id string, label_en string, label_ja string")
     best = {r.record_id: (r.entity_id, r.score) for r in S.best_candidate(rdf, pdf).collect()}
     assert best == {1: ("Q10", 1.0)}
+
+
+def test_low_thresholds_lossless_by_prefix_filtering(spark):
+    rn = made_up_names(5, 50, WORDS)
+    en = made_up_names(6, 30, WORDS)
+    records = [(i, rn[i], None, None) for i in range(50)]
+    pool = [(f"Q{i}", en[i], "") for i in range(30)]
+    rdf = spark.createDataFrame(records, "record_id bigint, title string, title_english string, title_japanese string")
+    pdf = spark.createDataFrame(pool, "entity_id string, label_en string, label_ja string")
+    for t, num, den in ((0.5, 1, 2), (0.3, 3, 10)):
+        got = {tuple(r) for r in S.similarity_join(rdf, pdf, t).select("record_id", "record_slot", "entity_id", "entity_slot").collect()}
+        assert got == brute(records, pool, num, den)
+
+
+def test_character_tokens_number_repeats_by_code_point(spark):
+    # Made-up keys: a repeated letter and a character outside the basic plane.
+    keys = spark.createDataFrame([("abaa", 4), ("x\U0001F600x", 3)], "rkey string, la int")
+    got = sorted(tuple(r) for r in S._char_tokens(keys, "rkey", "la").select("rkey", "ch", "occ").collect())
+    assert got == [("abaa", "a", 1), ("abaa", "a", 2), ("abaa", "a", 3), ("abaa", "b", 1),
+                   ("x\U0001F600x", "x", 1), ("x\U0001F600x", "x", 2), ("x\U0001F600x", "\U0001F600", 1)]
+
+
+def brute_best(records, pool):
+    out = {}
+    for rid, *names in records:
+        best = None
+        for eid, *labels in sorted(pool):
+            for n in names:
+                for lab in labels:
+                    if not n or not n.strip() or not lab or not lab.strip():
+                        continue
+                    a = " ".join(sorted(n.lower().split()))
+                    b = " ".join(sorted(lab.lower().split()))
+                    s = 2.0 * lcs_length(a, b) / (len(a) + len(b))
+                    if s > 0 and (best is None or s > best[1] or (s == best[1] and eid < best[0])):
+                        best = (eid, s)
+        if best:
+            out[rid] = best
+    return out
+
+
+def test_best_candidate_equals_brute_force_over_all_levels(spark):
+    rn = made_up_names(7, 80, WORDS)
+    en = made_up_names(8, 40, WORDS)
+    # Odd rows: names sharing no character with any label, blank names, an emoji.
+    rn[3], rn[4], rn[5] = "qqq", "   ", "zero \U0001F600"
+    records = [(i, rn[i], rn[(i * 5) % 80] if i % 4 == 0 else None, None) for i in range(80)]
+    pool = [(f"Q{i:02d}", en[i], en[(i * 3) % 40] if i % 2 else "") for i in range(40)]
+    rdf = spark.createDataFrame(records, "record_id bigint, title string, title_english string, title_japanese string")
+    pdf = spark.createDataFrame(pool, "entity_id string, label_en string, label_ja string")
+    got = {r.record_id: (r.entity_id, r.score) for r in S.best_candidate(rdf, pdf).collect()}
+    assert got == brute_best(records, pool)
