@@ -237,6 +237,11 @@ def best_candidate(spark, folder):
     return SIM.best_candidate(_t(spark, folder, "titles"), _pool(spark, folder))
 
 
+def minhash_recall_report(spark, folder, threshold=0.85):
+    """How many qualifying name pairs the fast MinHash join keeps, per key-length band."""
+    return SIM.minhash_recall(_t(spark, folder, "titles"), _pool(spark, folder), threshold)
+
+
 # --- quality ---------------------------------------------------------------
 
 def rule_required_fields(spark, folder):

@@ -243,6 +243,37 @@ def similarity_join(
     )
 
 
+def _distinct_keys(records: DataFrame, pool: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rkeys = _keys(record_names(records)).select(F.col("key").alias("rkey"), F.col("len").alias("la")).distinct()
+    ekeys = _keys(entity_names(pool)).select(F.col("key").alias("ekey"), F.col("len").alias("lb")).distinct()
+    return rkeys, ekeys
+
+
+def minhash_recall(records: DataFrame, pool: DataFrame, threshold: float = 0.85) -> DataFrame:
+    """Recall of the MinHash join against the lossless join, per band of the shorter key's length.
+
+    Both joins run over the distinct key pairs of the whole tables.  Bands
+    are powers of two of the shorter key length (1, 2-3, 4-7, ...), so short
+    keys, which MinHash leaves to the exact path, stand apart from long ones.
+    One row per band that has a qualifying pair: band bounds, pairs found
+    losslessly, pairs MinHash found, and their ratio.
+    """
+    rkeys, ekeys = _distinct_keys(records, pool)
+    exact = key_pairs_exact(rkeys, ekeys, threshold).select("rkey", "ekey", "la", "lb")
+    approx = key_pairs_minhash(rkeys, ekeys, threshold).select("rkey", "ekey", F.lit(True).alias("found"))
+    band = F.floor(F.log2(F.least("la", "lb"))).cast("int")
+    counted = exact.join(approx, ["rkey", "ekey"], "left").groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("exact_pairs"), F.count("found").alias("minhash_pairs")
+    )
+    return counted.select(
+        F.expr("shiftleft(1, band)").alias("min_length"),
+        F.expr("shiftleft(1, band + 1) - 1").alias("max_length"),
+        F.col("exact_pairs").cast("bigint").alias("exact_pairs"),
+        F.col("minhash_pairs").cast("bigint").alias("minhash_pairs"),
+        (F.col("minhash_pairs") / F.col("exact_pairs")).alias("recall"),
+    )
+
+
 def best_per_record(matches: DataFrame) -> DataFrame:
     """Top 1 per record: highest score, ties to the smallest entity_id (partial aggregation)."""
     best = matches.groupBy("record_id").agg(

@@ -125,3 +125,28 @@ def test_best_candidate_equals_brute_force_over_all_levels(spark):
     pdf = spark.createDataFrame(pool, "entity_id string, label_en string, label_ja string")
     got = {r.record_id: (r.entity_id, r.score) for r in S.best_candidate(rdf, pdf).collect()}
     assert got == brute_best(records, pool)
+
+
+def test_minhash_recall_counts_the_lossless_pairs(spark):
+    rn = made_up_names(9, 100, WORDS)
+    en = made_up_names(10, 50, WORDS)
+    records = [(i, rn[i], None, None) for i in range(100)]
+    pool = [(f"Q{i}", en[i], "") for i in range(50)]
+    rdf = spark.createDataFrame(records, "record_id bigint, title string, title_english string, title_japanese string")
+    pdf = spark.createDataFrame(pool, "entity_id string, label_en string, label_ja string")
+    truth = set()
+    for _, n, *_ in records:
+        for _, lab, _ in pool:
+            a = " ".join(sorted(n.lower().split()))
+            b = " ".join(sorted(lab.lower().split()))
+            if a and b and 2 * lcs_length(a, b) * 20 >= 17 * (len(a) + len(b)):
+                truth.add((a, b))
+    rows = S.minhash_recall(rdf, pdf).collect()
+    assert sum(r.exact_pairs for r in rows) == len(truth)
+    for r in rows:
+        assert 0 <= r.minhash_pairs <= r.exact_pairs
+        assert r.recall == r.minhash_pairs / r.exact_pairs
+        assert r.max_length == 2 * r.min_length - 1
+        # Keys under ten code points take the exact path inside the MinHash join.
+        if r.max_length < 10:
+            assert r.minhash_pairs == r.exact_pairs
