@@ -189,17 +189,25 @@ def key_pairs_exact(rkeys: DataFrame, ekeys: DataFrame, threshold: float) -> Dat
     return _verify(cands, num, den)
 
 
-def _minhash_bands(keys: DataFrame, key: str, bands: int, rows: int) -> DataFrame:
+def _minhash_bands(keys: DataFrame, key: str, length: str, bands: int, rows: int) -> DataFrame:
+    """(key, length, band, bh): band hashes of the MinHash signature of each key's character trigrams.
+
+    Trigrams are exploded to rows and hashed by plain column expressions, so
+    the bands·rows hash functions run in generated code; the per-key minima
+    are an aggregation on (key, length), the columns ``keys`` is already
+    distinct on, so it needs no further shuffle.
+    """
     pad = "\u0001\u0001"
     padded = F.concat(F.lit(pad), F.col(key), F.lit(pad))
-    grams = F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, 3))
-
-    def seeded(h: int):
-        return lambda g: F.xxhash64(F.lit(h), g)
-
-    mins = [F.array_min(F.transform(F.col("_g"), seeded(h))) for h in range(bands * rows)]
-    band_hashes = F.array(*[F.xxhash64(F.lit(b), *mins[b * rows:(b + 1) * rows]) for b in range(bands)])
-    return keys.withColumn("_g", grams).select("*", F.posexplode(band_hashes).alias("band", "bh")).drop("_g")
+    grams = keys.select(
+        key, length, F.explode(F.sequence(F.lit(1), F.length(padded) - 2)).alias("_i"), padded.alias("_p")
+    ).select(key, length, F.substring(F.col("_p"), F.col("_i"), 3).alias("_g"))
+    n = bands * rows
+    mins = grams.groupBy(key, length).agg(*[F.min(F.xxhash64(F.lit(h), F.col("_g"))).alias(f"_m{h}") for h in range(n)])
+    band_hashes = F.array(*[
+        F.xxhash64(F.lit(b), *[F.col(f"_m{h}") for h in range(b * rows, (b + 1) * rows)]) for b in range(bands)
+    ])
+    return mins.select(key, length, F.posexplode(band_hashes).alias("band", "bh"))
 
 
 def key_pairs_minhash(
@@ -212,8 +220,8 @@ def key_pairs_minhash(
     short = key_pairs_exact(
         rkeys.where(F.col("la") <= reach), ekeys.where(F.col("lb") <= reach), threshold
     ).where(F.least("la", "lb") < SHORT_KEY)
-    rb = _minhash_bands(rkeys.where(F.col("la") >= SHORT_KEY), "rkey", bands, rows)
-    eb = _minhash_bands(ekeys.where(F.col("lb") >= SHORT_KEY), "ekey", bands, rows)
+    rb = _minhash_bands(rkeys.where(F.col("la") >= SHORT_KEY), "rkey", "la", bands, rows)
+    eb = _minhash_bands(ekeys.where(F.col("lb") >= SHORT_KEY), "ekey", "lb", bands, rows)
     cands = rb.join(eb, ["band", "bh"]).select("rkey", "ekey", "la", "lb").distinct()
     return short.unionByName(_verify(cands, num, den))
 
