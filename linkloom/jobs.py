@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -424,11 +425,19 @@ def extract_year(spark, folder):
 
 
 def harmonise_csv_rows(spark, folder, extract_year: bool = False, quarantine: str | None = None):
-    """Typed records of accepted lines; rejected lines are written to a quarantine folder first."""
+    """Typed records of accepted lines; rejected lines are written to a quarantine folder first.
+
+    Lines are parsed once into a table under a fresh run folder; the
+    quarantine and the records both read that table.  ``quarantine`` names a
+    new folder for the set-aside lines (by default one inside the run folder).
+    """
     lines = _t(spark, folder, "feed_lines")
-    quarantine = quarantine or os.path.join(job_folder(spark, "harmonise", os.path.abspath(folder)), "quarantine")
-    H.quarantine(lines).write.mode("overwrite").parquet(quarantine)
-    return H.harmonise_csv_rows(lines, extract_year)
+    run = os.path.join(job_folder(spark, "harmonise", os.path.abspath(folder)), f"run-{uuid.uuid4().hex}")
+    checked_path = os.path.join(run, "checked")
+    H.typed(H.harmonise_lines(lines), extract_year, keep=("accepted", "reason")).write.parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    H.quarantine(lines, checked).write.parquet(quarantine or os.path.join(run, "quarantine"))
+    return checked.where(F.col("accepted")).drop("accepted", "reason")
 
 
 def ingest_counts(spark, folder):

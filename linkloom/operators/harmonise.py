@@ -168,13 +168,18 @@ def clean_sentinels(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
-    """CSV data lines that cannot become a record, with the reason: blank, missing key or bad key."""
+def quarantine(lines: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """CSV data lines that cannot become a record, with the reason: blank, missing key or bad key.
+
+    ``checked`` may hold the lines' key check (source_file, line_no, accepted,
+    reason) when it was already computed; otherwise the lines are harmonised.
+    """
     csv_data = lines.where(is_csv(F.col("source_file")) & (F.col("line_no") > 0))
     blank = csv_data.where(is_blank(F.col("line"))).select(
         "source_file", "line_no", "line", F.lit("blank").alias("reason")
     )
-    rejected = harmonise_lines(lines).where(~F.col("accepted")).select("source_file", "line_no", "reason")
+    checked = harmonise_lines(lines) if checked is None else checked
+    rejected = checked.where(~F.col("accepted")).select("source_file", "line_no", "reason")
     keyed = rejected.join(csv_data.select("source_file", "line_no", "line"), ["source_file", "line_no"])
     return blank.unionByName(keyed.select("source_file", "line_no", "line", "reason"))
 

@@ -65,3 +65,20 @@ def test_result_ignores_column_order(spark):
     b = feed(spark, {"a.csv": ["score|title|extra|mal_id", "5|x|zz|1"]})
     cols = ["record_id", "title", "score"]
     assert H.harmonise_csv_rows(a).select(cols).collect() == H.harmonise_csv_rows(b).select(cols).collect()
+
+
+def test_job_parses_once_and_equals_the_operator(spark, data_dir, tmp_path):
+    import os
+
+    from linkloom import jobs
+
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_dir, name)
+        lines = spark.read.parquet(os.path.join(folder, "feed_lines.parquet"))
+        qpath = str(tmp_path / f"quarantine-{name}")
+        got = jobs.harmonise_csv_rows(spark, folder, quarantine=qpath)
+        want = H.harmonise_csv_rows(lines)
+        assert got.columns == want.columns
+        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+        written = spark.read.parquet(qpath)
+        assert sorted(written.collect(), key=repr) == sorted(H.quarantine(lines).collect(), key=repr)
