@@ -11,10 +11,10 @@ equi-join on signatures, never from a cross join:
   of them unchanged, within D positions of where it sits in the entity key.
   Record keys emit their substrings of the segment lengths; the join on the
   substring text is lossless.  Length, position and a bounded native
-  ``levenshtein`` filter run before the LCS scorer sees a pair.  For
-  thresholds of 2/3 or less segments would be empty; candidates then come
-  from prefix filtering on character multisets (rarest characters first),
-  which is lossless for any threshold.
+  ``levenshtein`` filter run before the LCS scorer sees a pair.  Below
+  t = 3/4 segments shrink to a character or two (and vanish at 2/3);
+  candidates then come from prefix filtering on character multisets (rarest
+  characters first), which is lossless for any threshold.
 * ``minhash`` mode bands MinHash signatures of character trigrams for keys
   of 10 code points or more, and uses the exact mode for shorter keys.  It
   may miss a pair but never returns one below the threshold.
@@ -45,7 +45,7 @@ SEGMENT_BROADCAST_ROWS = 2_000_000
 # Distinct character tokens (alphabet times repeats) are broadcast up to this many rows.
 TOKEN_BROADCAST_ROWS = 1_000_000
 # Descending thresholds below the accept threshold that the best-candidate search walks.
-BEST_LEVELS = (0.7, 0.5, 0.3)
+BEST_LEVELS = (0.8, 0.55, 0.3)
 MINHASH_BANDS = 32
 MINHASH_ROWS = 3
 
@@ -166,6 +166,17 @@ def _verify(pairs: DataFrame, num: int, den: int, dedupe_first: bool = False) ->
     return _score(_native_filters(pairs, num, den).distinct(), num, den)
 
 
+def _segments_pay(num: int, den: int) -> bool:
+    """Segments are the cheaper signature from t = 3/4 up.
+
+    Below it the indel budget cuts keys into segments of one or two
+    characters, which pair nearly every key; prefix filtering is then cheaper
+    (measured on the sf0.1 tables: equal at about 0.75, four times cheaper at 0.7).
+    Both are lossless, so the choice changes only the cost.
+    """
+    return 4 * num >= 3 * den
+
+
 def key_pairs_exact(rkeys: DataFrame, ekeys: DataFrame, threshold: float) -> DataFrame:
     """All distinct (rkey, ekey) pairs with score >= threshold, found losslessly.
 
@@ -173,7 +184,7 @@ def key_pairs_exact(rkeys: DataFrame, ekeys: DataFrame, threshold: float) -> Dat
     join output, map-side; only the few survivors are deduplicated and scored.
     """
     num, den = threshold_fraction(threshold)
-    if 3 * num <= 2 * den:
+    if not _segments_pay(num, den):
         return key_pairs_prefix(rkeys, ekeys, threshold)
     segs = broadcast_if_small(_segments(ekeys, num, den), SEGMENT_BROADCAST_ROWS)
     subs = _record_substrings(rkeys, num, den)
@@ -400,7 +411,7 @@ def best_candidate(
         open_keys = open_map.select("rkey").distinct()
         if t is None:
             pairs = _shared_character_pairs(rtok.join(open_keys, "rkey", "left_semi"), etok)
-        elif 3 * threshold_fraction(t)[0] > 2 * threshold_fraction(t)[1]:
+        elif _segments_pay(*threshold_fraction(t)):
             pairs = key_pairs_exact(rkeys.join(open_keys, "rkey", "left_semi"), ekeys, t)
         else:
             num, den = threshold_fraction(t)
