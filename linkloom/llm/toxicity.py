@@ -17,7 +17,7 @@ WORD = re.compile(r"[^\W\d_]+")
 CLAUSE = re.compile(r"[.,;:!?()\n]+")
 SHORTEST_STEM, LONGEST_STEM = 4, 8
 # A weight is the log odds of toxic texts less this many standard errors; lower ones than the least are chance.
-DOUBT, LEAST_WEIGHT = 1.5, 1.2
+DOUBT, LEAST_WEIGHT = 1.5, 2.0
 
 # Words of each class in English, German, French and Spanish.  Insults are learned.
 CLASSES = {
