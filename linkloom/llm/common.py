@@ -56,6 +56,12 @@ def row_bytes(column: pa.Array) -> Iterator[np.ndarray]:
         yield flat[a:b]
 
 
+def list_array(each: list[np.ndarray]) -> pa.ListArray:
+    """One Arrow list for each array of 64-bit integers."""
+    ends = np.cumsum([0, *map(len, each)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(each) if each else np.zeros(0, np.int64)))
+
+
 def shape(df: DataFrame, *kept: str, **added: str) -> T.StructType:
     """The schema of ``df``'s ``kept`` columns followed by the ``added`` ones, given as name=type."""
     more = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.common import map_batches, row_bytes, shape, stored
+from linkloom.llm.common import list_array, map_batches, row_bytes, shape, stored
 from linkloom.llm.deep_shallow import deep_shallow_sort
 
 # Windows are looked at in blocks of this many; a position within a block takes the low bits of a key.
@@ -33,12 +33,40 @@ def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(29)
 
 
-def anchors(data: np.ndarray, length: int, gram: int) -> Iterator[tuple[int, int, int, int]]:
-    """``(anchor, first, last, hash)``: the place all windows from ``first`` to ``last`` choose, and its gram's hash.
+@cache
+def digit_values(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE and of its inverse modulo 2**64, for ``n`` places."""
+    powers = (np.full(n, x, np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
+    up, down = (np.multiply.accumulate(p) for p in powers)
+    return up, down
 
-    A window of ``length`` bytes chooses the gram in it with the smallest hash,
-    so equal windows choose the same place in them, wherever they stand.
+
+def span_hashes(data: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """A hash of each ``data[first:after]``, all from one running sum."""
+    up, down = digit_values(1 << max(12, len(data).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * down[: len(data)])])
+    hashes = (sums[after] - sums[first]) * up[first] + (after - first).astype(np.uint64)
+    hashes ^= hashes >> np.uint64(32)
+    return (hashes * np.uint64(MIX)).view(np.int64)
+
+
+class Anchors(NamedTuple):
+    """Places in a text, each with the windows that choose it: arrays with one element for each."""
+
+    at: np.ndarray
+    first: np.ndarray  # start of the first window
+    after: np.ndarray  # end of the last window
+    gram: np.ndarray  # hash of the gram at the place
+    context: np.ndarray  # hash of all text from ``first`` to ``after``
+
+
+def anchors(data: np.ndarray, length: int, gram: int) -> Anchors:
+    """The places that the windows of ``length`` bytes choose.
+
+    A window chooses the gram in it with the smallest hash, so equal windows
+    choose the same place in them, wherever they stand.
     """
+    parts = [np.zeros((5, 0), np.int64)]
     for begin in range(0, len(data) - length + 1, BLOCK):
         block = data[begin : begin + BLOCK + length - 1]
         hashes = gram_hashes(block, gram)
@@ -50,16 +78,12 @@ def anchors(data: np.ndarray, length: int, gram: int) -> Iterator[tuple[int, int
         if span < wanted:
             low = np.minimum(low[: span - wanted], low[wanted - span :])
         place = (low & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
-        first = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1])
-        last = np.concatenate([first[1:] - 1, [len(place) - 1]])
-        chosen = place[first]
-        yield from zip(
-            (chosen + begin).tolist(), (first + begin).tolist(), (last + begin).tolist(), hashes[chosen].view(np.int64).tolist()
-        )
-
-
-def context_hash(context: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(context) - (1 << 63)
+        change = np.flatnonzero(place[1:] != place[:-1]) + 1
+        first, after = np.concatenate([[0], change]), np.concatenate([change, [len(place)]]) + length - 1
+        at = place[first]
+        context = span_hashes(block, first, after)
+        parts.append(np.stack([at + begin, first + begin, after + begin, hashes[at].view(np.int64), context]))
+    return Anchors(*np.concatenate(parts, axis=1))
 
 
 def repeated_windows(contexts: pd.DataFrame, length: int, gram: int) -> list[list[int]]:
@@ -69,7 +93,7 @@ def repeated_windows(contexts: pd.DataFrame, length: int, gram: int) -> list[lis
     backwards.  Windows that start ``offset`` bytes before their anchors are
     equal if both orders have them next to each other with enough in common.
     """
-    text, left, copies = contexts["context"].tolist(), contexts["before"].to_numpy(), contexts["copies"].to_numpy()
+    text, left, copies = contexts["text"].tolist(), contexts["before"].to_numpy(), contexts["copies"].to_numpy()
     size = np.fromiter(map(len, text), np.int64, len(text))
     found: list[list[int]] = [[] for _ in text]
     orders = []
@@ -123,19 +147,15 @@ def remove_repeated_bytes(
     texts = every.where("id is not null")
 
     def uses(batch: pa.RecordBatch) -> list:
-        grams, contexts = [], []
-        for data in row_bytes(batch.column("text")):
-            raw, found = data.tobytes(), list(anchors(data, length, gram))
-            grams.append([h for *_, h in found])
-            contexts.append([context_hash(raw[first : last + length]) for _, first, last, _ in found])
-        return [batch.column("id"), pa.array(grams, pa.list_(pa.int64())), pa.array(contexts, pa.list_(pa.int64()))]
+        found = [anchors(data, length, gram) for data in row_bytes(batch.column("text"))]
+        return [batch.column("id"), list_array([a.gram for a in found]), list_array([a.context for a in found])]
 
     anchored = (
         map_batches(texts, uses, shape(texts, "id", gram="array<long>", context="array<long>"))
         .select("id", F.explode(F.arrays_zip("gram", "context")).alias("a"))
         .select("id", "a.gram", "a.context")
     )
-    shared = (
+    shared = stored(
         anchored.groupBy("gram")
         .agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
         .where("n > 1")
@@ -146,69 +166,76 @@ def remove_repeated_bytes(
 
     def contexts_of(batch: pa.RecordBatch) -> list:
         rows = []
-        for data, kinds in zip(row_bytes(batch.column("text")), batch.column("kinds").to_pylist()):
-            raw, kind = data.tobytes(), {k["gram"]: k["kind"] for k in kinds}
+        for data, sort, crowd_ in zip(row_bytes(batch.column("text")), *(batch.column(c).to_pylist() for c in ("sort", "crowd"))):
+            found, raw, crowded = anchors(data, length, gram), data.tobytes(), set(crowd_)
+            chosen = np.flatnonzero(np.isin(found.gram, np.array(sort + crowd_, np.int64)))
             rows.append(
                 [
-                    {"gram": h, "kind": kind[h], "before": at - first, "context": raw[first : last + length]}
-                    for at, first, last, h in anchors(data, length, gram)
-                    if h in kind
+                    {"gram": h, "crowded": h in crowded, "id": c, "before": at - first, "text": raw[first:after]}
+                    for at, first, after, h, c in zip(*(column[chosen].tolist() for column in found))
                 ]
             )
-        item = pa.struct([("gram", pa.int64()), ("kind", pa.string()), ("before", pa.int32()), ("context", pa.binary())])
+        item = pa.struct([("gram", pa.int64()), ("crowded", pa.bool_()), ("id", pa.int64()), ("before", pa.int32()), ("text", pa.binary())])
         return [pa.array(rows, pa.list_(item))]
 
-    partial = hits.where("kind <> 'whole'").groupBy("id").agg(F.collect_set(F.struct("gram", "kind")).alias("kinds"))
+    of_kind = [F.collect_set(F.when(F.col("kind") == kind, F.col("gram"))).alias(kind) for kind in ("sort", "crowd")]
+    partial = hits.where("kind <> 'whole'").groupBy("id").agg(*of_kind)
     around = map_batches(
-        texts.join(partial, "id"), contexts_of, shape(texts, found="array<struct<gram: long, kind: string, before: int, context: binary>>")
+        texts.join(partial, "id"), contexts_of, shape(texts, found="array<struct<gram: long, crowded: boolean, id: long, before: int, text: binary>>")
+    )
+    contexts = (
+        around.select(F.inline("found"))
+        .groupBy("gram", "crowded", F.col("id").alias("context"), "before", "text")
+        .agg(F.count("*").alias("copies"))
     )
-    contexts = around.select(F.inline("found")).groupBy("gram", "kind", "before", "context").agg(F.count("*").alias("copies"))
 
     def sort(bucket: pd.DataFrame) -> pd.DataFrame:
         starts = repeated_windows(bucket, length, gram)
-        return pd.DataFrame({"gram": bucket["gram"], "context": bucket["context"].map(context_hash), "starts": starts})
+        return bucket[["gram", "context"]].assign(starts=starts)
 
     buckets = F.pmod(F.xxhash64("gram"), F.lit(math.ceil(to_sort / SORTED_AT_ONCE) + 1))
     by_sorting = (
-        contexts.where("kind = 'sort'").groupBy(buckets).applyInPandas(sort, "gram long, context long, starts array<int>").where("size(starts) > 0")
+        contexts.where("not crowded").groupBy(buckets).applyInPandas(sort, "gram long, context long, starts array<int>").where("size(starts) > 0")
     )
 
     def windows(batch: pa.RecordBatch) -> list:
-        texts_ = batch.column("context").to_pylist()
-        each = [[xxhash.xxh3_64_intdigest(t[i : i + length]) - (1 << 63) for i in range(len(t) - length + 1)] for t in texts_]
-        context = pa.array([context_hash(t) for t in texts_], pa.int64())
-        return [batch.column("gram"), context, batch.column("copies"), pa.array(each, pa.list_(pa.int64()))]
+        each = []
+        for data in row_bytes(batch.column("text")):
+            first = np.arange(len(data) - length + 1)
+            each.append(span_hashes(data, first, first + length))
+        return [*(batch.column(c) for c in ("gram", "context", "copies")), list_array(each)]
 
-    crowded = contexts.where("kind = 'crowd'")
-    spread = map_batches(crowded, windows, shape(crowded, "gram", context="long", copies="long", windows="array<long>")).select(
+    crowded = contexts.where("crowded")
+    spread = map_batches(crowded, windows, shape(crowded, "gram", "context", "copies", windows="array<long>")).select(
         "gram", "context", "copies", F.posexplode("windows").alias("start", "window")
     )
     again = spread.groupBy("gram", "window").agg(F.sum("copies").alias("n")).where("n > 1").select("gram", "window")
     by_hash = spread.join(again, ["gram", "window"]).groupBy("gram", "context").agg(F.collect_list("start").alias("starts"))
 
     edges = hits.where("kind <> 'whole'").select("id", "gram", "context").distinct()
-    parts = hits.where("kind = 'whole'").select("id", "gram", "context", F.lit(None).cast("array<int>").alias("starts"))
-    repeats = parts.union(edges.join(by_sorting.union(by_hash), ["gram", "context"]).select("id", "gram", "context", "starts"))
-    by_id = repeats.groupBy("id").agg(F.collect_list(F.struct("gram", "context", "starts")).alias("repeats"))
+    parts = edges.join(by_sorting.union(by_hash), ["gram", "context"]).select("id", "gram", F.struct("gram", "context", "starts").alias("part"))
+    whole = hits.where("kind = 'whole'").select("id", "gram", F.lit(None).cast(parts.schema["part"].dataType).alias("part"))
+    by_id = (
+        whole.union(parts)
+        .groupBy("id")
+        .agg(F.collect_set(F.when(F.col("part").isNull(), F.col("gram"))).alias("whole"), F.collect_list("part").alias("parts"))
+    )
 
     def remove(batch: pa.RecordBatch) -> list:
         rows = []
-        for data, known in zip(row_bytes(batch.column("text")), batch.column("repeats").to_pylist()):
-            change = np.zeros(len(data) + 1, np.int64)
-            if known:
-                raw, starts = data.tobytes(), {(k["gram"], k["context"]): k["starts"] for k in known}
-                shared_grams = {g for g, _ in starts}
-                for _, first, last, h in anchors(data, length, gram):
-                    key = h in shared_grams and (h, context_hash(raw[first : last + length]))
-                    if key in starts:
-                        if starts[key] is None:
-                            change[first] += 1
-                            change[last + length] -= 1
-                        else:
-                            at = np.asarray(starts[key]) + first
-                            np.add.at(change, at, 1)
-                            np.add.at(change, at + length, -1)
-            gone = np.cumsum(change)[:-1] > 0
+        for data, grams, some in zip(row_bytes(batch.column("text")), *(batch.column(c).to_pylist() for c in ("whole", "parts"))):
+            gone = np.zeros(len(data), bool)
+            if grams or some:
+                found, change = anchors(data, length, gram), np.zeros(len(data) + 1, np.int64)
+                all_ = np.isin(found.gram, np.array(grams, np.int64))
+                np.add.at(change, found.first[all_], 1)
+                np.add.at(change, found.after[all_], -1)
+                starts = {(k["gram"], k["context"]): k["starts"] for k in some}
+                for row in np.flatnonzero(np.isin(found.gram, np.array([g for g, _ in starts], np.int64))):
+                    at = found.first[row] + np.array(starts.get((int(found.gram[row]), int(found.context[row])), []), np.int64)
+                    np.add.at(change, at, 1)
+                    np.add.at(change, at + length, -1)
+                gone = np.cumsum(change)[:-1] > 0
             spans = int(gone[:1].sum() + np.count_nonzero(gone[1:] & ~gone[:-1]))
             rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())

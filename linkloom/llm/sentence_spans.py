@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.common import map_batches, shape
+from linkloom.llm.common import map_batches, shape, stored
 
 SENTENCE = re.compile(r"[^.!?。！？\n]*(?:[.!?。！？\n]+\s*|$)")
 SPACED_WORD = re.compile(r"\s*\S+\s*")
@@ -83,7 +83,7 @@ def remove_repeated_passages(
         return [batch.column("id"), pa.array(each, pa.list_(pa.int64()))]
 
     used = map_batches(texts.where("id is not null"), hashes, shape(texts, "id", runs="array<long>")).select("id", F.explode("runs").alias("run"))
-    shared = used.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    shared = stored(used.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id"))
     later = used.join(shared.select("run", "first_id"), "run").where("id > first_id").groupBy("id").agg(F.collect_set("run").alias("runs"))
 
     def remove(batch: pa.RecordBatch) -> list:
