@@ -36,7 +36,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from labelled ones outside the held-out fifth."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.learn_toxicity(docs, labels)
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.common import bounded_sample, map_batches, shape
+from linkloom.llm.common import bounded_sample, map_batches, shape, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE = re.compile(r"[.,;:!?()\n]+")
@@ -97,20 +97,26 @@ class ToxicityGrammar:
         return 1 / (1 + math.exp(min(self.bias - total, 700)))
 
 
-def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", most_documents: int = 6000) -> ToxicityGrammar:
-    """Learn insults from about ``most_documents`` labelled rows, half of each label if there are enough.
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_documents: int = 6000
+) -> ToxicityGrammar:
+    """Learn insults from about ``most_documents`` labelled texts, half of each label if there are enough.
 
     A word or word beginning is an insult if it is far more frequent in toxic
     texts.  Each text counts once, and texts that use it between the same words
     count as one, so the words of a toxic text that was copied often do not pass
-    for insults.
+    for insults.  Labels are drawn before they meet their texts, so only the
+    drawn texts are kept, and what is broadcast is bounded.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where("text is not null and label is not null")
-    toxic, clean = (bounded_sample(rows.where(F.col("label") == label), F.col("text"), most_documents // 2) for label in (1, 0))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id is not null and label is not null")
+    drawn = [bounded_sample(known.where(F.col("label") == label), F.col("id"), most_documents // 2) for label in (1, 0)]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    sample = stored(texts.join(F.broadcast(drawn[0].union(drawn[1])), "id").select("text", "label"))
+    toxic, clean = (sample.where(F.col("label") == label) for label in (1, 0))
     n_toxic, n_clean = toxic.count(), clean.count()
 
-    def count(texts: DataFrame, only: frozenset[str] | None, whole_words: bool, known: dict[str, float]) -> DataFrame:
-        known = frozenset(known)
+    def count(texts: DataFrame, only: frozenset[str] | None, whole_words: bool, found: dict[str, float]) -> DataFrame:
+        done = frozenset(found)
 
         def each(batch: pa.RecordBatch) -> list:
             found = []
@@ -118,7 +124,7 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
                 words = ["", *WORD.findall(text.lower()), ""]
                 uses: dict[str, str] = {}
                 for before, word, after in zip(words, words[1:], words[2:]):
-                    for stem in stems(word)[:1] if whole_words else stems(word)[1:] if word not in known else ():
+                    for stem in stems(word)[:1] if whole_words else stems(word)[1:] if word not in done else ():
                         if only is None or stem in only:
                             uses[stem] = min(uses.get(stem, "~"), f"{before} {after}")
                 found.append([f"{stem} {context}" for stem, context in uses.items()])
@@ -127,7 +133,7 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
         uses = map_batches(texts, each, shape(texts, uses="array<string>")).select(F.explode("uses").alias("use")).distinct()
         return uses.groupBy(F.substring_index("use", " ", 1).alias("stem")).agg(F.count("*").alias("n"))
 
-    every, some = rows.count(), rows.where("label = 1").count()
+    every, some = known.count(), known.where("label = 1").count()
     insults: dict[str, float] = {}
     for whole_words in (True, False):  # beginnings must earn their weight without the insults known by then
         frequent = count(toxic, None, whole_words, insults).where(F.col("n") >= max(3, n_toxic // 60))
