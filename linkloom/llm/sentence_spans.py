@@ -82,7 +82,8 @@ def remove_repeated_passages(
         each = [list({h for _, _, h in runs(sentences(t), least_sentences, least_words)}) for t in batch.column("text").to_pylist()]
         return [batch.column("id"), pa.array(each, pa.list_(pa.int64()))]
 
-    used = map_batches(texts.where("id is not null"), hashes, shape(texts, "id", runs="array<long>")).select("id", F.explode("runs").alias("run"))
+    hashed = map_batches(texts.where("id is not null"), hashes, shape(texts, "id", runs="array<long>"))
+    used = stored(hashed.select("id", F.explode("runs").alias("run")))
     shared = stored(used.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id"))
     later = used.join(shared.select("run", "first_id"), "run").where("id > first_id").groupBy("id").agg(F.collect_set("run").alias("runs"))
 
