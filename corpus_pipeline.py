@@ -41,8 +41,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def as_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode every text and check that its ids decode to it."""
     ranks = byte_bpe.default_ranks()
-    ids = byte_bpe.encode(docs, ranks)
-    return ids.withColumn("decoded_sha256", F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256))
+    both = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    return both.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -7,11 +7,10 @@ import os
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.common import chunks_of, map_batches, shape
@@ -112,12 +111,13 @@ def encode(
     return ids.select(F.col("id").alias(id_col), (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
-def decoded(ids: Column, ranks_file: str) -> Column:
-    """The bytes that token ids, as ``encode`` returns them, stand for."""
+def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
+    """Add ``decoded``, the bytes that the ``ids`` of a row stand for; null ids stand for none."""
+    others = encoded.columns
 
-    @F.pandas_udf("binary")
-    def decode(column: pd.Series) -> pd.Series:
+    def join(batch: pa.RecordBatch) -> list:
         one = encoding(ranks_file)
-        return column.map(lambda b: one.decode_bytes(np.frombuffer(b, "<u4").tolist()), na_action="ignore")
+        texts = [one.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist()) for ids in batch.column("ids").to_pylist()]
+        return [*(batch.column(c) for c in others), pa.array(texts, pa.binary())]
 
-    return decode(ids)
+    return map_batches(encoded, join, shape(encoded, *others, decoded="binary"))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from linkloom.session import cut_lineage, state_root
 
+ROWS_AT_ONCE = 256
 # The white space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -69,12 +70,16 @@ def shape(df: DataFrame, *kept: str, **added: str) -> T.StructType:
 
 
 def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], list], schema: T.StructType) -> DataFrame:
-    """Apply ``each`` to every Arrow batch; it returns the arrays of ``schema``'s columns in order."""
+    """Apply ``each`` to small Arrow batches; it returns the arrays of ``schema``'s columns in order.
+
+    Spark's batches hold thousands of whole texts.  Taking a few at a time keeps
+    what Python holds beside them small.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays(each(batch), schema.names)
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield pa.RecordBatch.from_arrays(each(batch.slice(first, ROWS_AT_ONCE)), schema.names)
 
     return df.mapInArrow(run, schema)
 

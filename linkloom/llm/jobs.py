@@ -18,12 +18,12 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every text encoded and decoded, as counts and digests of the ids and the bytes."""
     ranks = byte_bpe.default_ranks()
-    encoded = byte_bpe.encode(documents(spark, folder), ranks)
-    return encoded.select(
+    both = byte_bpe.decode(byte_bpe.encode(documents(spark, folder), ranks), ranks)
+    return both.select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
