@@ -20,7 +20,8 @@ from linkloom.functions.text import WS
 
 def token_sort_key(name: Column) -> Column:
     """Lower-case, split on Unicode white space, sort tokens by code point, join with one space."""
-    tokens = F.split(F.lower(name), r"(?U)" + WS + "+")
+    # Lower-casing would write a capital sigma at a word's end in another way than elsewhere.
+    tokens = F.split(F.lower(F.translate(name, "Σ", "σ")), r"(?U)" + WS + "+")
     return F.array_join(F.array_sort(F.filter(tokens, lambda t: t != "")), " ")
 
 

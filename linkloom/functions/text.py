@@ -44,19 +44,19 @@ def clean_cell(c: Column) -> Column:
 def lenient_bigint(c: Column, stripped: bool = False) -> Column:
     """Parse text as a decimal number truncated toward zero, else NULL.
 
-    Plain integers are cast exactly, so keys beyond 2^53 keep their digits;
-    other numbers go through a double.  Results outside int64 become NULL.
+    The part before a decimal point is cast exactly, so long keys keep their
+    digits; numbers with an exponent go through a decimal.  Results outside
+    int64 become NULL.
     Pass a column reference (``stripped=True`` when already stripped): the
     text is used several times in the expression.
     """
     s = c if stripped else strip_ws(c)
-    exact = F.when(s.rlike(_INTEGER), s.try_cast("bigint"))
-    as_double = F.when(s.rlike(_DECIMAL), s.try_cast("double"))
-    truncated = F.when(
-        (as_double >= F.lit(-9.223372036854775808e18)) & (as_double < F.lit(9.223372036854775808e18)),
-        as_double.try_cast("bigint"),
+    whole = F.regexp_replace(s, r"\.[0-9]*$", "")
+    without_exponent = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    return F.when(s.rlike(_INTEGER), s.try_cast("bigint")).when(
+        s.rlike(_DECIMAL),
+        F.when(s.rlike("[eE]"), s.try_cast("decimal(38,18)").try_cast("bigint")).otherwise(without_exponent),
     )
-    return F.when(s.rlike(_INTEGER), exact).otherwise(truncated)
 
 
 def lenient_double(c: Column, stripped: bool = False) -> Column:
@@ -85,14 +85,15 @@ def parse_name_list(c: Column, parsed: Column | None = None) -> Column:
     """
     v = F.try_parse_json(c) if parsed is None else parsed
     kind = F.schema_of_variant(v)
+    elements = F.try_variant_get(v, "$", "array<variant>")
     strings = F.try_variant_get(v, "$", "array<string>")
     objects = F.transform(
         F.try_variant_get(v, "$", "array<struct<name:string>>"),
         lambda o: F.coalesce(o["name"], F.lit("")),
     )
     as_json = (
-        F.when(kind == "ARRAY<STRING>", strings)
-        .when(kind.startswith("ARRAY<OBJECT<"), objects)
+        F.when((kind == "ARRAY<STRING>") & F.forall(elements, lambda e: ~F.is_variant_null(e)), strings)
+        .when(kind.startswith("ARRAY<OBJECT<") & F.forall(elements, lambda e: ~F.is_variant_null(e)), objects)
     )
     split = F.filter(F.transform(F.split(c, ","), strip_ws), lambda p: p != "")
     empty = F.array().cast("array<string>")

@@ -83,8 +83,15 @@ def link_cascade(
     exact = link_exact(pending_rows, triples)
     rest = pending_rows.join(exact.select("record_id"), "record_id", "left_anti")
     fuzzy = link_fuzzy(rest, triples, threshold, confirm, mode)
-    left = rest.select("record_id").join(fuzzy.select("record_id"), "record_id", "left_anti")
-    return exact.unionByName(fuzzy).unionByName(unmatched(left))
+    # One left join gives the records without a link their decision, so the search runs once.
+    decided = rest.select("record_id").join(fuzzy, "record_id", "left").select(
+        "record_id",
+        "entity_id",
+        F.coalesce("match_method", F.lit("none")).alias("match_method"),
+        F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
+        F.coalesce("status", F.lit("unmatched")).alias("status"),
+    )
+    return exact.unionByName(decided)
 
 
 def mark_unmatched(pending_rows: DataFrame, triples: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -149,7 +149,7 @@ def _native_filters(pairs: DataFrame, num: int, den: int) -> DataFrame:
 
 def _score(pairs: DataFrame, num: int, den: int) -> DataFrame:
     """The LCS scorer on distinct surviving pairs; keeps pairs reaching the threshold."""
-    scored = pairs.withColumn("lcs", lcs_udf("rkey", "ekey"))
+    scored = pairs.withColumn("lcs", lcs_udf.asNondeterministic()("rkey", "ekey"))
     return scored.where(passes(F.col("lcs"), F.col("la"), F.col("lb"), num, den)).select(
         "rkey", "ekey", "la", "lb", "lcs"
     )
@@ -380,7 +380,7 @@ def _shared_character_pairs(rtok: DataFrame, etok: DataFrame) -> DataFrame:
         .select("rkey", "ekey", "la", "lb")
         .distinct()
     )
-    return pairs.withColumn("lcs", lcs_udf("rkey", "ekey")).where(F.col("lcs") > 0)
+    return pairs.withColumn("lcs", lcs_udf.asNondeterministic()("rkey", "ekey")).where(F.col("lcs") > 0)
 
 
 def best_candidate(

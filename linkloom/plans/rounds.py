@@ -9,6 +9,7 @@ nothing and a stopped round leaves nothing visible.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -265,13 +266,12 @@ def incremental_linkage(
 
 
 def multi_round_replay(
-    store: Store, start, max_items: int = 500, threshold: float = DEFAULT_THRESHOLD, max_rounds: int = 10_000
+    store: Store, start, max_items: int = 500, threshold: float = DEFAULT_THRESHOLD
 ) -> list[dict]:
     """Run CSV rounds from the saved cursors until one fetches nothing; counters per round."""
     out = []
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         c = incremental_linkage(store, "csv", start + dt.timedelta(seconds=k), max_items=max_items, threshold=threshold)
         out.append({"round": k, **c})
         if c["fetched"] == 0:
-            break
-    return out
+            return out

@@ -60,7 +60,8 @@ def pick_delimiter(header: Column) -> Column:
     out = F.lit(DELIMITERS[-1])
     for d, c in reversed(list(zip(DELIMITERS, counts))):
         out = F.when(c == best, F.lit(d)).otherwise(out)
-    return out
+    ties = sum((c == best).cast("int") for c in counts)
+    return F.when(ties > 1, F.lit(",")).otherwise(out)
 
 
 def layouts(lines: DataFrame) -> DataFrame:

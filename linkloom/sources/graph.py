@@ -120,19 +120,14 @@ def bindings_flatten(responses: DataFrame) -> DataFrame:
         "response_id", F.from_json("body", BINDINGS_SCHEMA).alias("b")
     ).select("response_id", F.posexplode(F.col("b.results.bindings")).alias("position", "bd"))
 
-    def value(var) -> F.Column:
-        return F.try_element_at(F.col("bd"), var if isinstance(var, F.Column) else F.lit(var))["value"]
+    def value(var: str) -> F.Column:
+        return F.try_element_at(F.col("bd"), F.lit(var))["value"]
 
-    # The claimed-key variable is the one whose name ends in "Id" (malId by default).
-    claim_var = F.coalesce(
-        F.when(F.map_contains_key("bd", CLAIM_VARIABLE), F.lit(CLAIM_VARIABLE)),
-        F.array_min(F.filter(F.map_keys("bd"), lambda k: k.endswith("Id"))),
-    )
     return parsed.select(
         "response_id",
         F.col("position").cast("int").alias("position"),
         entity_id_from_uri(value("item")).alias("entity_id"),
-        value(claim_var).alias("claimed"),
+        value(CLAIM_VARIABLE).alias("claimed"),
         F.coalesce(value("itemLabel"), F.lit("")).alias("label_en"),
         F.coalesce(value("jaLabel"), F.lit("")).alias("label_ja"),
         F.coalesce(value("description"), F.lit("")).alias("description_en"),
