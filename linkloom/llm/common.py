@@ -110,6 +110,8 @@ def chunks_of(texts: DataFrame, text_col: str, size: int, overlap: int = 0) -> D
 def components(edges: DataFrame) -> DataFrame:
     """Smallest node reachable from each linked node: ``(a, b)`` edges to ``(node, component)`` rows.
 
+    A component's smallest node has no row of its own.
+
     Alternates two rewirings until nothing changes: larger neighbours move to
     a node's smallest neighbour, then smaller ones do.  Each keeps the
     components, never adds links, and turns every component into a star in a

@@ -29,7 +29,7 @@ CLASSES = {
 
 # A transducer is {(state, symbol): (next state, factor)}; a pair it doesn't list leaves the state and has factor 1.
 # The factor applies to the weight of the symbol that is read.
-NEGATION = {("", "negation"): ("negated", 1), ("negated", "insult"): ("negated", 0.3), ("negated", "threat"): ("negated", 0.3)}
+NEGATION = {("", "negation"): ("negated", 1), ("negated", "insult"): ("negated", 0.2), ("negated", "threat"): ("negated", 0.2)}
 REPORT = {("", "report"): ("reported", 1), ("reported", "insult"): ("reported", 0.4), ("reported", "threat"): ("reported", 0.4)}
 TARGET = {("", "target"): ("aimed", 1), ("aimed", "insult"): ("aimed", 1.5)}
 # A threat counts once it has a target, before or after it.
