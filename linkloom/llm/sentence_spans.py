@@ -39,19 +39,28 @@ def sentences(text: str) -> list[tuple[int, int, list[str]]]:
 
 
 def runs(parts: list[tuple[int, int, list[str]]], least_sentences: int, least_words: int) -> list[tuple[int, int, int]]:
-    """``(first, after, hash)`` of the shortest run from each sentence that has enough sentences and words."""
+    """``(first, after, hash)`` of the shortest runs from and up to each sentence that have enough sentences and words.
+
+    Any passage with enough of both is covered by those of its runs that lie
+    within it, whatever stands around it.  Runs are in order of their places.
+    """
     filled = [i for i, part in enumerate(parts) if part[2]]
-    counts = [len(parts[i][2]) for i in filled]
-    found, end, words = [], 0, 0
-    for begin in range(len(filled)):
-        while end < len(filled) and (end - begin < least_sentences or words < least_words):
-            words += counts[end]
-            end += 1
-        if end - begin < least_sentences or words < least_words:
-            break
-        line = " ".join(" ".join(parts[i][2]) for i in filled[begin:end])
+    lines = [" ".join(parts[i][2]) for i in filled]
+    found, begin, words = [], 0, 0
+
+    def add(begin: int, end: int) -> None:
+        line = " ".join(lines[begin:end])
         found.append((filled[begin], filled[end - 1] + 1, xxhash.xxh3_64_intdigest(line) - (1 << 63)))
-        words -= counts[begin]
+
+    for end, last in enumerate(filled, 1):
+        words += len(parts[last][2])
+        before = begin
+        while begin < end and end - begin >= least_sentences and words >= least_words:
+            add(begin, end)
+            words -= len(parts[filled[begin]][2])
+            begin += 1
+        if begin and begin == before:
+            add(begin - 1, end)
     return found
 
 
@@ -64,9 +73,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove every sentence that lies in a repeated run of sentences, except where the run comes first.
 
-    A run starts at each sentence and takes as many as give ``least_sentences``
-    and ``least_words``; case and spacing do not count.  The first document by id,
-    and the first place in it, keeps the run.  Returns ``(id, n_sentences,
+    From each sentence on, and back from each, a run takes as many as give
+    ``least_sentences`` and ``least_words``; case and spacing do not count.  The
+    first document by id, and the first place in it, keeps the run.  Returns ``(id, n_sentences,
     n_removed, n_chars_removed, kept_text)`` for every row.
 
     Only ``(hash, id)`` pairs are shuffled to find repeats; a passage that very

@@ -131,6 +131,14 @@ def test_later_documents_lose_shared_passages(docs):
     assert found[10].n_removed == found[1].n_removed == 0 and found[10].kept_text == ODD[9][1]
 
 
+def test_short_last_sentence_of_a_passage_goes_too(docs):
+    passage = f"{prose(10)}. {prose(10)}. {prose(3)}."
+    rows = [(1, f"{passage} {prose(25)}.", None), (2, f"{prose(12)}. {passage} {prose(9)}.", None), (3, passage, None)]
+    found = by_id(sentence_spans.remove_repeated_passages(docs(rows)))
+    assert found[1].kept_text == rows[0][1] and found[3].kept_text == ""
+    assert found[2].kept_text == rows[1][1].replace(f"{passage} ", "")
+
+
 def test_mix_meets_its_targets(docs):
     rows = [(i, prose(RANDOM.randint(0, 40)), RANDOM.choice(["s1", "s2", "t", None])) for i in range(300)]
     found = by_id(mixing.mix_sources(docs(rows)))
