@@ -14,26 +14,44 @@ from linkloom.llm.common import map_batches, shape, stored
 SENTENCE = re.compile(r"[^.!?。！？\n]*(?:[.!?。！？\n]+\s*|$)")
 SPACED_WORD = re.compile(r"\s*\S+\s*")
 LONG = 16
+# One in so many different words ends a part of a long sentence; a power of two.
+CUT_SHARE = 8
+
+
+def cuts(words: list[str]) -> list[int]:
+    """After how many words each part of a long sentence ends.
+
+    Each word tells by itself whether a part ends with it, so equal passages are
+    cut alike wherever they stand.  In a part of more than ``LONG`` words twice as
+    many different words count, and so on until every word does.
+    """
+    marks = [0 if word[-1] in ",;:" else xxhash.xxh3_64_intdigest(word) for word in words]
+
+    def between(cut: int, end: int, share: int) -> list[int]:
+        found = []
+        for after in range(cut + 1, end + 1):
+            if after == end or marks[after - 1] % share == 0:
+                found += between(cut, after, share // 2) if after - cut > LONG and share > 1 else [after]
+                cut = after
+        return found
+
+    return between(0, len(words), CUT_SHARE)
 
 
 def sentences(text: str) -> list[tuple[int, int, list[str]]]:
     """Start, end and lower-case words of each sentence; together they cover the text.
 
-    Long sentences count as several: they are cut after clauses, and after
-    ``LONG`` words without a clause's end.
+    Sentences of more than ``LONG`` words count as several.
     """
     found = []
     for match in SENTENCE.finditer(text):
         start, end, words = match.start(), match.end(), match.group().lower().split()
         if len(words) > LONG:
-            cut = 0
-            spaced = [m.end() for m in SPACED_WORD.finditer(match.group())]
-            for i, word in enumerate(words[:-1]):
-                if word[-1] in ",;:" or i + 1 - cut == LONG:
-                    found.append((start, match.start() + spaced[i], words[cut : i + 1]))
-                    start, cut = match.start() + spaced[i], i + 1
-            words = words[cut:]
-        if end > start:
+            spaced, cut = [m.end() for m in SPACED_WORD.finditer(match.group())], 0
+            for after in cuts(words):
+                found.append((start, match.start() + spaced[after - 1], words[cut:after]))
+                start, cut = match.start() + spaced[after - 1], after
+        elif end > start:
             found.append((start, end, words))
     return found
 

@@ -139,6 +139,17 @@ def test_short_last_sentence_of_a_passage_goes_too(docs):
     assert found[2].kept_text == rows[1][1].replace(f"{passage} ", "")
 
 
+def test_passages_without_punctuation_are_found_at_any_offset():
+    def hashes(text):
+        parts = sentence_spans.sentences(text)
+        assert "".join(text[a:b] for a, b, _ in parts) == text
+        return {run for _, _, run in sentence_spans.runs(parts, 2, 20)}
+
+    for passage in [prose(70) for _ in range(200)] + [f"{word} " * 70 for word in WORDS[:20]]:
+        one, other = (f"{prose(RANDOM.randint(0, 40))} {passage} {prose(RANDOM.randint(0, 40))}" for _ in range(2))
+        assert hashes(one) & hashes(other), passage
+
+
 def test_mix_meets_its_targets(docs):
     rows = [(i, prose(RANDOM.randint(0, 40)), RANDOM.choice(["s1", "s2", "t", None])) for i in range(300)]
     found = by_id(mixing.mix_sources(docs(rows)))
