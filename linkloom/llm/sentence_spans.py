@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 from linkloom.llm.common import map_batches, shape, stored
 
 SENTENCE = re.compile(r"[^.!?。！？\n]*(?:[.!?。！？\n]+\s*|$)")
-SPACED_WORD = re.compile(r"\s*\S+\s*")
+# Ideographs and kana, which stand without spaces; each counts as a word, with the marks beside it.
+UNSPACED = "\u3005\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+SPACED_WORD = re.compile(rf"\s*(?:[^\w\s]*[{UNSPACED}][^\w\s]*|[^\s{UNSPACED}]+)\s*")
 LONG = 16
 # One in so many different words ends a part of a long sentence; a power of two.
 CUT_SHARE = 8
 
 
+def words_of(sentence: str) -> list[str]:
+    lower = sentence.lower()
+    return lower.split() if lower.isascii() else [word.strip() for word in SPACED_WORD.findall(lower)]
+
+
 def cuts(words: list[str]) -> list[int]:
     """After how many words each part of a long sentence ends.
 
@@ -25,7 +32,7 @@ def cuts(words: list[str]) -> list[int]:
     cut alike wherever they stand.  In a part of more than ``LONG`` words twice as
     many different words count, and so on until every word does.
     """
-    marks = [0 if word[-1] in ",;:" else xxhash.xxh3_64_intdigest(word) for word in words]
+    marks = [0 if word[-1] in ",;:、，；：" else xxhash.xxh3_64_intdigest(word) for word in words]
 
     def between(cut: int, end: int, share: int) -> list[int]:
         found = []
@@ -45,7 +52,7 @@ def sentences(text: str) -> list[tuple[int, int, list[str]]]:
     """
     found = []
     for match in SENTENCE.finditer(text):
-        start, end, words = match.start(), match.end(), match.group().lower().split()
+        start, end, words = match.start(), match.end(), words_of(match.group())
         if len(words) > LONG:
             spaced, cut = [m.end() for m in SPACED_WORD.finditer(match.group())], 0
             for after in cuts(words):

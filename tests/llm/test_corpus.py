@@ -150,6 +150,14 @@ def test_passages_without_punctuation_are_found_at_any_offset():
         assert hashes(one) & hashes(other), passage
 
 
+def test_chinese_and_japanese_passages_go(docs):
+    chinese, japanese = "今天早上我們去了市場，買了很多水果。晚上大家一起做飯。", "昨日は友達と海へ行きました。とても「楽しい」一日でした。"
+    rows = [(1, f"天氣很好。{chinese}", None), (2, f"他說了一句話。{chinese}我們回家了。", None)]
+    rows += [(3, japanese, None), (4, f"こんにちは。{japanese}", None)]
+    found = by_id(sentence_spans.remove_repeated_passages(docs(rows)))
+    assert [found[i].kept_text for i in range(1, 5)] == [rows[0][1], "他說了一句話。我們回家了。", japanese, "こんにちは。"]
+
+
 def test_mix_meets_its_targets(docs):
     rows = [(i, prose(RANDOM.randint(0, 40)), RANDOM.choice(["s1", "s2", "t", None])) for i in range(300)]
     found = by_id(mixing.mix_sources(docs(rows)))
