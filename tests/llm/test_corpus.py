@@ -2,15 +2,16 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from linkloom.llm import byte_bpe, embedding_links, exact_dedup, language_id, licenses, mixing
 from linkloom.llm import repeated_bytes, sentence_spans, simhash, toxicity
-from linkloom.llm.common import components
+from linkloom.llm.common import components, stored
 from linkloom.llm.deep_shallow import deep_shallow_sort, shared_prefix
 
 RANDOM = random.Random(5)
@@ -183,6 +184,18 @@ def test_languages_and_insults_are_learned(spark, docs):
     assert grammar.score("You are a blorp") > 0.5 > max(map(grammar.score, ("You are not a blorp", "A table", "", None)))
 
 
+def test_pipeline_keeps_rows_without_an_id_and_one_of_repeated_rows(spark):
+    texts = [prose(60) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (8, texts[3]), (8, texts[4]), (None, texts[5]), (9, texts[5])]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    seen = {}
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, ""))
+        seen[name] = Counter(r.doc_id for r in docs.collect())
+    assert seen["exact deduplication"] == seen["near deduplication"] == {None: 2, 7: 1, 8: 2, 9: 1}
+    assert seen["source mixing"] == seen["token ids"] and seen["source mixing"].total() == 9
+
+
 def test_license_texts_and_lines(spark, docs):
     known = licenses.known_licenses(spark)
     mit = known.where("license_id = 'MIT'").first().text.replace("<year> <copyright holders>", "1999 Somebody").upper()
