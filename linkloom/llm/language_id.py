@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.common import bounded_sample, map_batches, shape
+from linkloom.llm.common import map_batches, shape
 
 UNDETERMINED = "und"
 GRAM = 3
@@ -44,7 +44,7 @@ class LanguageFilter:
     """Bit-sliced Bloom filters: one lookup tells all languages that hold an n-gram."""
 
     languages: tuple[str, ...]
-    slots: np.ndarray  # bit i of a slot belongs to language i
+    slots: np.ndarray  # a row for every 64 languages; bit i % 64 of a slot in row i // 64 belongs to language i
     false_hits: np.ndarray  # by language, the share of foreign n-grams that it seems to hold
 
     @staticmethod
@@ -57,37 +57,38 @@ class LanguageFilter:
     @classmethod
     def build(cls, languages: tuple[str, ...], held: list[np.ndarray]) -> LanguageFilter:
         """``held``: the n-grams of each language; the filter gets 16 slots for each of the largest."""
-        if len(languages) > 64:
-            raise ValueError("a slot has room for 64 languages")
         size = 1 << max(10, int(16 * max(map(len, held), default=1)).bit_length())
-        slots = np.zeros(size, np.uint64)
+        slots = np.zeros((-(-len(languages) // 64), size), np.uint64)
         for i, keys in enumerate(held):
             for place in cls.places(keys, size):
-                slots[place] |= np.uint64(1 << i)
-        filled = [np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))]
+                slots[i // 64, place] |= np.uint64(1 << i % 64)
+        filled = [np.mean(slots[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(languages))]
         return cls(languages, slots, np.asarray(filled) ** PROBES)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         keys = grams(text or "")
         if not len(keys):
             return UNDETERMINED, 0.0
-        first, *others = (self.slots[place] for place in self.places(keys, len(self.slots)))
+        first, *others = (self.slots[:, place] for place in self.places(keys, self.slots.shape[1]))
         for other in others:
             first &= other
-        found = np.array([np.count_nonzero(first & np.uint64(1 << i)) for i in range(len(self.languages))])
+        found = np.array([np.count_nonzero(first[i // 64] & np.uint64(1 << i % 64)) for i in range(len(self.languages))])
         share = np.clip((found / len(keys) - self.false_hits) / (1 - self.false_hits), 0, 1)
         best = int(share.argmax())
         return self.languages[best], float(share[best])
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most_documents: int = 8000) -> LanguageFilter:
-    """Learn which n-grams each language uses from about ``most_documents`` rows with a language.
+    """Learn which n-grams each language uses from about ``most_documents`` of its rows, or all if there are fewer.
 
     The n-grams are counted by Spark; the driver gets one row for each language
     and frequent n-gram of this bounded sample.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = bounded_sample(rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")), F.col("text"), most_documents)
+    rows = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
+    sample = rows.join(F.broadcast(sizes), "lang").where(draw < 1_000_000 * most_documents / F.col("size")).select("text", "lang")
 
     def count(batch: pa.RecordBatch) -> list:
         each = [np.unique(grams(t), return_counts=True) for t in batch.column("text").to_pylist()]

@@ -184,6 +184,19 @@ def test_languages_and_insults_are_learned(spark, docs):
     assert grammar.score("You are a blorp") > 0.5 > max(map(grammar.score, ("You are not a blorp", "A table", "", None)))
 
 
+def test_rare_languages_are_learned_from_large_tables(docs):
+    rows = [(i, " ".join(RANDOM.choices("the thing that they thought there".split(), k=20)), "en") for i in range(3000)]
+    rows += [(3000 + i, " ".join(RANDOM.choices("ми йдемо додому через великий ліс".split(), k=20)), "uk") for i in range(5)]
+    model = language_id.learn_languages(docs(rows), lang_col="source", most_documents=40)
+    assert [model.predict(t)[0] for t in ("they thought", "великий ліс")] == ["en", "uk"]
+
+
+def test_a_filter_holds_more_than_64_languages():
+    words = [chr(0x4E00 + i) * 3 for i in range(130)]
+    model = language_id.LanguageFilter.build(tuple(map(str, range(130))), [language_id.grams(w) for w in words])
+    assert [model.predict(w)[0] for w in words] == list(map(str, range(130)))
+
+
 def test_pipeline_keeps_rows_without_an_id_and_one_of_repeated_rows(spark):
     texts = [prose(60) for _ in range(6)]
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (8, texts[3]), (8, texts[4]), (None, texts[5]), (9, texts[5])]
