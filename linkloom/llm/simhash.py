@@ -49,7 +49,8 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     fingerprint is filed under the ball of radius one in each of its segments,
     with its other segments unchanged.  Whatever meets under a key is at most 65
     fingerprints, however many documents are alike, and linking each to the
-    smallest keeps them connected.
+    smallest keeps them connected.  Where one bit is the most, only the key itself
+    is sure to be that near to all, so they are linked to it if it is a fingerprint.
     """
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
@@ -59,7 +60,10 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("key")
     )
     met = filed.groupBy("key").agg(F.collect_set("fingerprint").alias("found")).where("size(found) > 1")
-    pairs = met.select(F.array_min("found").alias("a"), F.explode("found").alias("b"))
+    if max_bits == 1:
+        pairs = met.where(F.array_contains("found", F.col("key"))).select(F.col("key").alias("a"), F.explode("found").alias("b"))
+    else:
+        pairs = met.select(F.array_min("found").alias("a"), F.explode("found").alias("b"))
     return pairs.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
 
 

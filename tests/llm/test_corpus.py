@@ -107,6 +107,11 @@ def test_fingerprints_and_their_links(docs):
     assert {i: r.component_id for i, r in found.items()} == low
 
 
+def test_fingerprints_one_bit_apart_stay_linked(spark):
+    prints = spark.createDataFrame([(2,), (5,), (6,), (7,)], "fingerprint long")
+    assert {r.node: r.component for r in components(simhash.close_pairs(prints, 1)).collect()} == {5: 2, 6: 2, 7: 2}
+
+
 @pytest.mark.parametrize("crowd", [4096, 1])
 def test_repeated_bytes_go_as_when_every_window_is_looked_up(docs, crowd):
     found = by_id(repeated_bytes.remove_repeated_bytes(docs(ODD), length=50, gram=16, crowd=crowd))
