@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -14,17 +15,14 @@ from linkloom.llm.common import map_batches, shape, stored
 SENTENCE = re.compile(r"[^.!?。！？\n]*(?:[.!?。！？\n]+\s*|$)")
 # Ideographs and kana, which stand without spaces; each counts as a word, with the marks beside it.
 UNSPACED = "\u3005\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
-SPACED_WORD = re.compile(rf"\s*(?:[^\w\s]*[{UNSPACED}][^\w\s]*|[^\s{UNSPACED}]+)\s*")
+UNSPACED_WORD = re.compile(f"[{UNSPACED}]")
+SPACED_WORD = re.compile(r"\s*\S+\s*")
+ANY_WORD = re.compile(rf"\s*(?:[^\w\s]*[{UNSPACED}][^\w\s]*|[^\s{UNSPACED}]+)\s*")
 LONG = 16
 # One in so many different words ends a part of a long sentence; a power of two.
 CUT_SHARE = 8
 
 
-def words_of(sentence: str) -> list[str]:
-    lower = sentence.lower()
-    return lower.split() if lower.isascii() else [word.strip() for word in SPACED_WORD.findall(lower)]
-
-
 def cuts(words: list[str]) -> list[int]:
     """After how many words each part of a long sentence ends.
 
@@ -32,14 +30,14 @@ def cuts(words: list[str]) -> list[int]:
     cut alike wherever they stand.  In a part of more than ``LONG`` words twice as
     many different words count, and so on until every word does.
     """
-    marks = [0 if word[-1] in ",;:、，；：" else xxhash.xxh3_64_intdigest(word) for word in words]
+    digest = xxhash.xxh3_64_intdigest
+    marks = [0 if word[-1] in ",;:、，；：" else digest(word) for word in words]
 
     def between(cut: int, end: int, share: int) -> list[int]:
         found = []
-        for after in range(cut + 1, end + 1):
-            if after == end or marks[after - 1] % share == 0:
-                found += between(cut, after, share // 2) if after - cut > LONG and share > 1 else [after]
-                cut = after
+        for after in [*[i for i, mark in enumerate(marks[cut : end - 1], cut + 1) if not mark % share], end]:
+            found += between(cut, after, share // 2) if after - cut > LONG and share > 1 else [after]
+            cut = after
         return found
 
     return between(0, len(words), CUT_SHARE)
@@ -50,14 +48,17 @@ def sentences(text: str) -> list[tuple[int, int, list[str]]]:
 
     Sentences of more than ``LONG`` words count as several.
     """
-    found = []
+    found, spaced = [], not UNSPACED_WORD.search(text)
+    word = SPACED_WORD if spaced else ANY_WORD
     for match in SENTENCE.finditer(text):
-        start, end, words = match.start(), match.end(), words_of(match.group())
+        start, end = match.span()
+        lower = match.group().lower()
+        words = lower.split() if spaced else [w.strip() for w in word.findall(lower)]
         if len(words) > LONG:
-            spaced, cut = [m.end() for m in SPACED_WORD.finditer(match.group())], 0
+            ends, cut = list(accumulate(map(len, word.findall(match.group())), initial=start)), 0
             for after in cuts(words):
-                found.append((start, match.start() + spaced[after - 1], words[cut:after]))
-                start, cut = match.start() + spaced[after - 1], after
+                found.append((ends[cut], ends[after], words[cut:after]))
+                cut = after
         elif end > start:
             found.append((start, end, words))
     return found
