@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm import byte_bpe, embedding_links, exact_dedup, language_id, licenses, mixing
-from linkloom.llm import repeated_bytes, sentence_spans, simhash, toxicity
-from linkloom.llm.common import documents, held_out
+from linkloom.llm import repeated_bytes, sentence_spans, simhash, streaming_bpe, token_alignment, toxicity
+from linkloom.llm.common import documents, held_out, stored
 
 
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +75,21 @@ def byte_removal(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document."""
     return mixing.mix_sources(documents(spark, folder))
+
+
+def streamed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text encoded and decoded as a stream, as counts and digests of the ids and the text."""
+    tokenizer = streaming_bpe.default_tokenizer()
+    both = streaming_bpe.decode(streaming_bpe.encode(documents(spark, folder), tokenizer), tokenizer)
+    return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every text, and how usual the pairs that end together are."""
+    tokenizers = streaming_bpe.default_tokenizer(), token_alignment.default_pieces()
+    aligned = token_alignment.align_tokens(documents(spark, folder), *tokenizers)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = token_alignment.rate_links(stored(aligned.withColumn("groups", digest)), *tokenizers)
+    return rated.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
