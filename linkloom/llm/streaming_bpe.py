@@ -12,7 +12,9 @@ import codecs
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -28,7 +30,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Places that are such borders whatever stands around them.
 BORDER = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=\p{N})|(?<=[^\s\p{L}'])(?=\p{L})")
 PIECE_CHARS = 1 << 14
-WORDS_KEPT = 1 << 17
+WORDS_KEPT = 1 << 19
 NO_MERGE = 1 << 40
 
 
@@ -59,6 +61,20 @@ def lookahead(merges: list[tuple[bytes, bytes]]) -> int:
     return max(reach.values(), default=0)
 
 
+class Words(dict):
+    """Packed ids of the words met so far, as many as ``WORDS_KEPT``."""
+
+    def __init__(self, word_ids: Callable[[bytes], Iterator[int]]):
+        super().__init__()
+        self.word_ids = word_ids
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        ids = self[word] = array("I", self.word_ids(word.encode())).tobytes()
+        return ids
+
+
 class Transducer:
     """One tokenizer: texts to packed token ids, and ids to text."""
 
@@ -68,7 +84,7 @@ class Transducer:
         letters, ids = byte_letters(), content["model"]["vocab"]
         spelled = {token: bytes(letters[c] for c in token) for token in ids}
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.token_bytes = {ids[t]: b for t, b in spelled.items()} | {i: t.encode() for t, i in special.items()}
+        self.token_bytes = defaultdict(bytes, {ids[t]: b for t, b in spelled.items()} | {i: t.encode() for t, i in special.items()})
         self.byte_ids = [0] * 256
         for letter, byte in letters.items():
             self.byte_ids[byte] = ids[letter]
@@ -78,7 +94,7 @@ class Transducer:
         self.lookahead = lookahead([(spelled[a], spelled[b]) for a, b in merges])
         self.special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()} if match_special else {}
         self.special_split = re.compile("|".join(map(re.escape, self.special)).join("()")) if self.special else None
-        self.words: dict[str, bytes] = {}
+        self.words = Words(self.word_ids)
 
     def merge(self, data: bytes) -> list[int]:
         """Apply the merges to a word: always the first in the list, leftmost where it fits."""
@@ -117,12 +133,7 @@ class Transducer:
             while start < len(part):
                 border = BORDER.search(part, start + PIECE_CHARS)
                 end = border.start() if border else len(part)
-                if len(self.words) > WORDS_KEPT:
-                    self.words.clear()
-                found = WORD.findall(part, start, end)
-                for word in set(found).difference(self.words):
-                    self.words[word] = np.array(list(self.word_ids(word.encode())), "<u4").tobytes()
-                yield b"".join(map(self.words.__getitem__, found))
+                yield b"".join(map(self.words.__getitem__, WORD.findall(part, start, end)))
                 start = end
 
     def decode(self, ids: np.ndarray) -> Iterator[str]:
@@ -133,7 +144,7 @@ class Transducer:
         """
         waiting = codecs.getincrementaldecoder("utf-8")("replace")
         for start in range(0, len(ids), PIECE_CHARS):
-            yield waiting.decode(b"".join(self.token_bytes.get(i, b"") for i in ids[start : start + PIECE_CHARS].tolist()))
+            yield waiting.decode(b"".join(map(self.token_bytes.__getitem__, ids[start : start + PIECE_CHARS].tolist())))
         yield waiting.decode(b"", final=True)
 
 
