@@ -89,7 +89,7 @@ class Transducer:
         for letter, byte in letters.items():
             self.byte_ids[byte] = ids[letter]
         merges = [m if isinstance(m, list) else m.split(" ") for m in content["model"]["merges"]]
-        self.rank = {(ids[a], ids[b]): i for i, (a, b) in enumerate(merges)}
+        self.rank = {ids[a] << 32 | ids[b]: i for i, (a, b) in enumerate(merges)}
         self.merged = [ids[a + b] for a, b in merges]
         self.lookahead = lookahead([(spelled[a], spelled[b]) for a, b in merges])
         self.special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()} if match_special else {}
@@ -100,15 +100,15 @@ class Transducer:
         """Apply the merges to a word: always the first in the list, leftmost where it fits."""
         tokens = [self.byte_ids[b] for b in data]
         rank = self.rank.get
-        ranks = [rank(pair, NO_MERGE) for pair in zip(tokens, tokens[1:])]
+        ranks = [rank(a << 32 | b, NO_MERGE) for a, b in zip(tokens, tokens[1:])]
         while ranks and (lowest := min(ranks)) < NO_MERGE:
             i = ranks.index(lowest)
-            tokens[i : i + 2] = [self.merged[lowest]]
-            del ranks[i]
+            token = tokens[i] = self.merged[lowest]
+            del tokens[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank((tokens[i - 1], tokens[i]), NO_MERGE)
+                ranks[i - 1] = rank(tokens[i - 1] << 32 | token, NO_MERGE)
             if i < len(ranks):
-                ranks[i] = rank((tokens[i], tokens[i + 1]), NO_MERGE)
+                ranks[i] = rank(token << 32 | tokens[i + 1], NO_MERGE)
         return tokens
 
     def word_ids(self, word: bytes) -> Iterator[int]:

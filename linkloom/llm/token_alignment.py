@@ -58,7 +58,8 @@ class Aligner:
         self.a_sizes = np.array([len(self.a.token_bytes.get(i, b"")) for i in range(self.n_a)])
         self.b_sizes = np.array(list(map(len, self.b_bytes)))
         # How each id is written within a group and at its end.
-        self.written = [f"{i}{mark}" for i in range(self.n_a) for mark in ",|"] + [f"{i}{mark}" for i in range(len(names)) for mark in ",;"]
+        written = [f"{i}{mark}" for i in range(self.n_a) for mark in ",|"] + [f"{i}{mark}" for i in range(len(names)) for mark in ",;"]
+        self.written = np.array(written, "S")
         self.pair_type = np.dtype(np.uint32 if self.n_a * len(names) < 1 << 32 else np.uint64)
 
     def align(self, text: str, b_ids: list[int]) -> tuple[int, int, int, str, bytes]:
@@ -77,7 +78,7 @@ class Aligner:
         b_words[b_last] += 1
         order[np.arange(len(a)) + np.repeat(b_before, a_last + 1 - a_before)] = a_words
         order[np.arange(len(b)) + np.repeat(a_last + 1, b_last + 1 - b_before)] = b_words
-        groups = "".join(map(self.written.__getitem__, order.tolist()))[:-1]
+        groups = self.written[order].tobytes().translate(None, b"\0")[:-1].decode()
         pairs = (a[a_last] * len(self.b_bytes) + b[b_last]).astype(self.pair_type)
         return len(a), len(b), len(pairs), groups, pairs.tobytes()
 
