@@ -1,8 +1,10 @@
 """Prepare a corpus for training: known languages only, no copies, sources mixed by weight, texts as token ids.
 
 Each stage takes ``(spark, docs, folder)`` and returns a table that is written
-and read again before the next one.  The first adds a ``key`` to each row, as
-``doc_id`` may be null or repeated.
+and read again before the next one.  The first adds the column ``_row_key``, as
+``doc_id`` may be null or repeated; an input column of that name is replaced,
+all others are kept up to the last stage.  Stages take nulls in any column as
+their operators do, and give an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -13,36 +15,41 @@ from pyspark.sql import functions as F
 from linkloom.llm import byte_bpe, exact_dedup, language_id, mixing, simhash
 from linkloom.llm.common import held_out, stored
 
+KEY = "_row_key"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter or without any n-gram of a known language."""
+    """Drop documents without a letter or without any n-gram of a known language.
+
+    If no document outside the held-out fifth names its language, none is known and all documents stay.
+    """
     model = language_id.learn_languages(docs.where(~held_out(F.col("doc_id"))))
-    known = docs.where(language_id.language(F.col("text"), model)["score"] > 0)
+    known = docs.where(language_id.language(F.col("text"), model)["score"] > 0) if model.languages else docs
     # Ordered by doc_id, nulls last; only rows that are alike differ by nothing but their number.
     key = F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text", "source").alias("content"), F.monotonically_increasing_id().alias("row")
     )
-    return known.withColumn("key", key)
+    return known.withColumn(KEY, key)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that differs at most in white space."""
-    kept = exact_dedup.exact_duplicates(docs, id_col="key").where("kept").select("key")
+    """Keep the longest document, then the first by id, of each group that differs at most in white space."""
+    kept = exact_dedup.exact_duplicates(docs, id_col=KEY).where("kept").select(KEY)
     # The row number may differ in a rerun, and without copies the rest of the key is enough.
-    return docs.join(kept, "key", "left_semi").select(docs.columns).withColumn("key", F.col("key").dropFields("row"))
+    return docs.join(kept, KEY, "left_semi").select(docs.columns).withColumn(KEY, F.col(KEY).dropFields("row"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group whose fingerprints are linked."""
-    kept = simhash.near_duplicates(docs, shingle_words=3, max_bits=2, id_col="key").where("key = component_id").select("key")
-    return docs.join(kept, "key", "left_semi").select(docs.columns)
+    kept = simhash.near_duplicates(docs, shingle_words=3, max_bits=2, id_col=KEY).where(f"{KEY} = component_id").select(KEY)
+    return docs.join(kept, KEY, "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source's words meet its target."""
-    copies = mixing.mix_sources(docs, id_col="key").where("copies > 0").select("key", F.col("copies").cast("int"))
-    repeated = docs.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    plan = mixing.mix_sources(docs, id_col=KEY).where("copies > 0")
+    taken = plan.select(KEY, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(KEY)
+    return docs.join(taken, KEY).select(docs.columns)
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

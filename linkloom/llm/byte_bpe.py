@@ -18,6 +18,9 @@ from linkloom.llm.common import chunks_of, map_batches, shape
 # Every match of this pattern is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS, OVERLAP_CHARS = 1 << 15, 1 << 10
+# The pattern backtracks over white space, for which very long runs leave no room.  The last
+# character of a run may belong to the word after it; the others are one match.
+LONG_SPACE = regex.compile(r"\s{100000,}(?=\s|$)")
 
 
 def default_ranks() -> str:
@@ -25,10 +28,10 @@ def default_ranks() -> str:
 
 
 @cache
-def encoding(ranks_file: str) -> tiktoken.Encoding:
+def encoding(ranks_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def boundaries(text: str, start: int, end: int) -> list[int]:
@@ -41,13 +44,22 @@ def boundaries(text: str, start: int, end: int) -> list[int]:
     return [p for p in begins if start < p < end and text[p] in " \n" and not text[p - 1].isspace()]
 
 
+def text_ids(text: str, ranks_file: str) -> bytes:
+    """Packed ids of one text."""
+    parts, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        parts += (SPLIT_PATTERN, text[start : run.start()]), (r"\s+", run[0])
+        start = run.end()
+    parts.append((SPLIT_PATTERN, text[start:]))
+    return b"".join(encoding(ranks_file, pattern).encode_to_numpy(part).astype("<u4").tobytes() for pattern, part in parts)
+
+
 def encode_texts(texts: DataFrame, text_col: str, ranks_file: str) -> DataFrame:
     """Replace ``text_col`` by ``ids``: token ids as little-endian unsigned 32-bit integers."""
     others = [c for c in texts.columns if c != text_col]
 
     def encode(batch: pa.RecordBatch) -> list:
-        one = encoding(ranks_file)
-        ids = [one.encode_to_numpy(t or "").astype("<u4").tobytes() for t in batch.column(text_col).to_pylist()]
+        ids = [text_ids(t or "", ranks_file) for t in batch.column(text_col).to_pylist()]
         return [*(batch.column(c) for c in others), pa.array(ids, pa.binary())]
 
     return map_batches(texts, encode, shape(texts, *others, ids="binary"))

@@ -109,11 +109,8 @@ def exact_duplicates(
     prints = stored(fingerprints(named, moduli, chunk_chars).withColumn("level", F.lit(0)))
     key = ["h1", "h2", "size", "level"]
     while True:
-        longest = prints.groupBy(*key).agg(F.max("chars").alias("chars"), F.count("*").alias("group_size"))
-        keepers = (
-            prints.join(longest.select(*key, "chars"), [*key, "chars"], "left_semi").groupBy(*key).agg(F.min("id").alias("keep_id"))
-        )
-        groups = longest.drop("chars").join(keepers, key)
+        keeper = F.min(F.struct((-F.col("chars")).alias("less"), "id"))
+        groups = prints.groupBy(*key).agg(keeper.alias("keeper"), F.count("*").alias("group_size")).select(*key, F.col("keeper.id").alias("keep_id"), "group_size")
         repeated = prints.join(groups.where("group_size > 1"), key).select("id", "keep_id", *key)
         different = stored(mismatches(named.select("id", "text"), repeated, chunk_chars))
         if different.isEmpty():

@@ -67,7 +67,7 @@ class LanguageFilter:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         keys = grams(text or "")
-        if not len(keys):
+        if not len(keys) or not self.languages:
             return UNDETERMINED, 0.0
         first, *others = (self.slots[:, place] for place in self.places(keys, self.slots.shape[1]))
         for other in others:
@@ -79,16 +79,18 @@ class LanguageFilter:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most_documents: int = 8000) -> LanguageFilter:
-    """Learn which n-grams each language uses from about ``most_documents`` of its rows, or all if there are fewer.
+    """Learn which n-grams each language uses from about ``most_documents`` of its distinct texts, or all if there are fewer.
 
-    The n-grams are counted by Spark; the driver gets one row for each language
-    and frequent n-gram of this bounded sample.
+    A text that was copied often counts once.  The n-grams are counted by Spark;
+    the driver gets one row for each language and frequent n-gram of this
+    bounded sample.  Without labelled texts, an empty table among them, no
+    language is known.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
-    draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
-    sample = rows.join(F.broadcast(sizes), "lang").where(draw < 1_000_000 * most_documents / F.col("size")).select("text", "lang")
+    rows = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col, F.lit("sample")).alias("draw"))
+    sizes = rows.select("lang", "draw").distinct().groupBy("lang").agg(F.count("*").alias("size"))
+    drawn = F.pmod("draw", F.lit(1_000_000)) < 1_000_000 * most_documents / F.col("size")
+    sample = rows.join(F.broadcast(sizes), "lang").where(drawn).dropDuplicates(["lang", "draw"]).select("text", "lang")
 
     def count(batch: pa.RecordBatch) -> list:
         each = [np.unique(grams(t), return_counts=True) for t in batch.column("text").to_pylist()]
@@ -101,8 +103,6 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     counted = map_batches(sample, count, shape(sample, "lang", keys="array<long>", counts="array<long>"))
     pairs = counted.select("lang", F.explode(F.arrays_zip("keys", "counts")).alias("g")).groupBy("lang", "g.keys").agg(F.sum("g.counts").alias("n"))
     table = pairs.where(F.col("n") >= LEAST_COUNT).toPandas()
-    if table.empty:
-        raise ValueError("no labelled text to learn languages from")
     totals = table.groupby("lang")["n"].sum().sort_values(ascending=False, kind="stable")
     table["rate"] = table["n"] / table["lang"].map(totals)
     table = table[table["rate"] >= LEAST_SHARE * table.groupby("keys")["rate"].transform("max")]
@@ -115,8 +115,9 @@ def language(text: Column, model: LanguageFilter) -> Column:
 
     The score is the share of the text's n-grams that the language holds, false
     hits of the filter taken off.  A null text or one without letters is
-    ``und`` with score 0.  A text with letters always gets a learned language,
-    the one with most training text if no n-gram is known.
+    ``und`` with score 0, and so is every text if no language was learned.  Else a
+    text with letters always gets a learned language, the one with most training
+    text if no n-gram is known.
     """
 
     @F.pandas_udf("lang string, score double")

@@ -83,7 +83,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), canonical(F.coalesce(text_col, F.lit(""))).alias("lines"))
     pieces = texts.select(
         "id",
-        F.posexplode(F.concat(F.array(whole(F.col("lines"))), F.transform(F.split("lines", "\n"), F.trim))).alias("line_no", "piece"),
+        F.posexplode(F.concat(F.array(whole(F.col("lines"))), F.transform(F.split("lines", "\n"), lambda line: F.trim(line)))).alias("line_no", "piece"),
     ).where("piece <> '' and id is not null")
     found = pieces.select("id", "line_no", F.sha2("piece", 256).alias("digest")).join(stored(digests), "digest")
     by_id = found.groupBy("id").agg(

@@ -196,6 +196,18 @@ def test_rare_languages_are_learned_from_large_tables(docs):
     assert [model.predict(t)[0] for t in ("they thought", "великий ліс")] == ["en", "uk"]
 
 
+def test_languages_of_copied_texts_are_learned(docs):
+    texts = {"en": ["the thing that they thought there", "they thought that"], "de": ["ich möchte nicht über straßen gehen"]}
+    rows = [(i, RANDOM.choice(texts[lang]) + " " + lang * 3, lang) for i, lang in enumerate(["en", "de"] * 300)]
+    model = language_id.learn_languages(docs([*rows, *((1000 + i, f"{texts['en'][0]} {i}", "en") for i in range(3))]), lang_col="source", most_documents=40)
+    assert "en" in model.languages and model.predict("the thought that they")[0] == "en"
+
+
+def test_without_labels_no_language_is_known(docs):
+    model = language_id.learn_languages(docs([(1, "some text", None), (2, None, "en")]), lang_col="source")
+    assert model.languages == () and model.predict("some text") == ("und", 0.0)
+
+
 def test_a_filter_holds_more_than_64_languages():
     words = [chr(0x4E00 + i) * 3 for i in range(130)]
     model = language_id.LanguageFilter.build(tuple(map(str, range(130))), [language_id.grams(w) for w in words])
@@ -214,12 +226,37 @@ def test_pipeline_keeps_rows_without_an_id_and_one_of_repeated_rows(spark):
     assert seen["source mixing"] == seen["token ids"] and seen["source mixing"].total() == 9
 
 
+def test_pipeline_takes_clashing_columns_and_empty_tables(spark):
+    rows = [(i, f"{prose(50)} number {i}", "en", "s", "k", 3, "x") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, key string, copies int, id string")
+    for table in (docs, docs.where("doc_id < 0")):
+        seen = table
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            seen = stored(stage(spark, seen, ""))
+            assert set(docs.columns) <= set(seen.columns) and seen.where("key <> 'k' or copies <> 3").isEmpty()
+        encoded = corpus_pipeline.STAGES[-1][1](spark, seen, "")
+        assert encoded.count() == seen.count() and seen.isEmpty() == table.isEmpty()
+
+
+def test_very_long_white_space_is_encoded(docs):
+    ranks = byte_bpe.default_ranks()
+    run = " " * 1_000_000
+    rows = [(1, f"one{run}two\n", None), (2, f"{run}\n", None), (3, f"a{run}\n", None)]
+    for row in byte_bpe.decode(byte_bpe.encode(docs(rows), ranks), ranks).collect():
+        assert bytes(row.decoded).decode() == rows[row.doc_id - 1][1]
+    short = f"one{run[:150_000]} two{run[:150_000]}"
+    assert byte_bpe.text_ids(short, ranks) == np.array(byte_bpe.encoding(ranks).encode_ordinary(short), "<u4").tobytes()
+
+
 def test_license_texts_and_lines(spark, docs):
     known = licenses.known_licenses(spark)
     mit = known.where("license_id = 'MIT'").first().text.replace("<year> <copyright holders>", "1999 Somebody").upper()
     rows = [(1, mit, None), (2, "Some text.\nreleased under the MIT licence\nMore.", None), (3, "Plain", None), (4, None, None)]
+    rows += [(5, "Last words.\nThis work is licensed under CC BY 4.0. ", None), (None, "All rights reserved.", None)]
     found = by_id(licenses.find_licenses(docs(rows), known))
     assert [(found[i].whole_text, found[i].licenses) for i in range(1, 5)] == [(True, ["MIT"]), (False, ["MIT"]), (False, []), (False, [])]
+    assert found[5].licenses == ["CC-BY-4.0"] and found[None].licenses == []
+    assert licenses.find_licenses(docs(rows).where("doc_id > 9"), known).count() == 0
 
 
 def test_empty_tables_give_empty_results(spark, docs):
