@@ -22,6 +22,8 @@ MISSING_SENTINELS = ("", "Unknown", "UNKNOWN")
 # alone), optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
+# Places up to which an exponent moves the decimal point; numbers beyond are far outside int64.
+_MOST_DIGITS = 1000
 _INFINITY = r"^(?i)[+-]?(inf|infinity)$"
 
 
@@ -44,8 +46,8 @@ def clean_cell(c: Column) -> Column:
 def lenient_bigint(c: Column, stripped: bool = False) -> Column:
     """Parse text as a decimal number truncated toward zero, else NULL.
 
-    The part before a decimal point is cast exactly, so long keys keep their
-    digits; numbers with an exponent go through a decimal.  Results outside
+    The part before the decimal point is cast exactly, so long keys keep their
+    digits; an exponent first moves the point within the text.  Results outside
     int64 become NULL.
     Pass a column reference (``stripped=True`` when already stripped): the
     text is used several times in the expression.
@@ -53,9 +55,12 @@ def lenient_bigint(c: Column, stripped: bool = False) -> Column:
     s = c if stripped else strip_ws(c)
     whole = F.regexp_replace(s, r"\.[0-9]*$", "")
     without_exponent = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    before, after = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1), F.regexp_extract(s, r"\.([0-9]*)", 1)
+    exponent = F.regexp_extract(s, r"[eE]([+-]?[0-9]+)$", 1).try_cast("decimal(38,0)")
+    point = F.least(F.greatest(F.length(before) + exponent, F.lit(0)), F.lit(_MOST_DIGITS)).cast("int")
+    shifted = F.concat(F.when(s.startswith("-"), "-").otherwise(""), F.lit("0"), F.rpad(F.concat(before, after), point, "0"))
     return F.when(s.rlike(_INTEGER), s.try_cast("bigint")).when(
-        s.rlike(_DECIMAL),
-        F.when(s.rlike("[eE]"), s.try_cast("decimal(38,18)").try_cast("bigint")).otherwise(without_exponent),
+        s.rlike(_DECIMAL), F.when(s.rlike("[eE]"), shifted.try_cast("bigint")).otherwise(without_exponent)
     )
 
 
@@ -74,6 +79,16 @@ def extract_year_digits(c: Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def strict_json(c: Column) -> Column:
+    """The text as a VARIANT if all of it is one JSON value, else NULL.
+
+    The parser stops after the first value, so text may follow it unnoticed.
+    As the first element of a list with one more, only a lone whole value leaves two.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(pair) == 2, pair[0])
+
+
 def parse_name_list(c: Column, parsed: Column | None = None) -> Column:
     """Turn list text into an array of names; never NULL.
 
@@ -81,9 +96,9 @@ def parse_name_list(c: Column, parsed: Column | None = None) -> Column:
     strings, an array of objects gives each object's ``name`` ('' when absent),
     anything else gives [].  Other text is split on commas, parts trimmed and
     empty parts dropped, keeping order and repeats.  ``parsed`` may hold
-    ``try_parse_json(c)`` computed in an earlier projection.
+    ``strict_json(c)`` computed in an earlier projection.
     """
-    v = F.try_parse_json(c) if parsed is None else parsed
+    v = strict_json(c) if parsed is None else parsed
     kind = F.schema_of_variant(v)
     elements = F.try_variant_get(v, "$", "array<variant>")
     strings = F.try_variant_get(v, "$", "array<string>")

@@ -6,6 +6,12 @@ stored state (titles, title_issues, link_decisions, kb_entities, stage_marks)
 as Parquet.  Jobs that change state write versions of the tables under the
 session's shared state folder (``spark.checkpoint.dir``) and return the table
 they produced, read back from storage.
+
+Rounds work on a lasting catalog, which starts as the tables of ``folder``.
+Each round goes on from what earlier ones saved, in this session or another.
+A run with the same ``run_ts`` and parameters as a committed one changes
+nothing and returns what that one did.  Every job has a catalog of its own
+unless ``catalog`` names one that several share.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +34,9 @@ from linkloom.operators import quality as Q
 from linkloom.operators import report as R
 from linkloom.operators import scope as S
 from linkloom.operators import similarity as SIM
+from linkloom.operators.lineage import record_lineage as record_lineage_of
 from linkloom.plans import rounds
-from linkloom.plans.store import Store
+from linkloom.plans.store import Round, Store
 from linkloom.session import job_folder
 from linkloom.sources import csv_lines as C
 from linkloom.sources import graph as G
@@ -47,6 +55,22 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _name(folder: str) -> str:
+    """The folder as given, be it local or not, without a slash at its end."""
+    return str(folder).rstrip("/")
+
+
+def _new_run(spark: SparkSession, folder: str, job: str) -> str:
+    """A folder under the state folder that only this run writes to."""
+    return os.path.join(job_folder(spark, job, _name(folder)), f"run-{uuid.uuid4().hex}")
+
+
+def _set_aside(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows that a job can't use to their own new folder and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _pending_rows(spark, folder) -> DataFrame:
     titles = _t(spark, folder, "titles")
     pending = S.pending_records(titles, _t(spark, folder, "title_issues"), _t(spark, folder, "link_decisions"))
@@ -68,11 +92,13 @@ def records_passing(spark, folder):
 
 
 def records_in_scope(spark, folder, ids: DataFrame | None = None):
-    """Default id set: the records that hold a stored issue."""
-    titles = _t(spark, folder, "titles")
-    if ids is None:
-        ids = _t(spark, folder, "title_issues").select("record_id").distinct()
-    return S.records_in_scope(titles, ids).select("record_id", "title", "title_english", "title_japanese")
+    """The records of an id set, or all of them."""
+    return S.records_in_scope(_t(spark, folder, "titles"), ids).select("record_id", "title", "title_english", "title_japanese")
+
+
+def records_with_issues(spark, folder):
+    """The records that hold a stored issue."""
+    return records_in_scope(spark, folder, _t(spark, folder, "title_issues").select("record_id"))
 
 
 def recheck_scope(spark, folder, since=DEFAULT_SINCE):
@@ -165,7 +191,7 @@ def export_only(spark, folder, status=None, output: str | None = None):
     """Write the nested export as JSON Lines (default: under the state folder) and return its rows."""
     links = X.filter_by_status(_t(spark, folder, "link_decisions"), status)
     nested = X.nest_export(X.enrich_links(links, _t(spark, folder, "titles"), _t(spark, folder, "kb_entities")))
-    output = output or os.path.join(job_folder(spark, "export", os.path.abspath(folder), status), "export")
+    output = output or os.path.join(job_folder(spark, "export", _name(folder), status), "export")
     write_jsonl(nested, output)
     return spark.read.schema(nested.schema).json(output)
 
@@ -173,7 +199,7 @@ def export_only(spark, folder, status=None, output: str | None = None):
 def jsonl_export(spark, folder, output: str | None = None):
     """Write the full export and return the written lines as text."""
     nested = nest_export(spark, folder)
-    output = output or os.path.join(job_folder(spark, "jsonl", os.path.abspath(folder)), "export")
+    output = output or os.path.join(job_folder(spark, "jsonl", _name(folder)), "export")
     write_jsonl(nested, output)
     return spark.read.text(output).withColumnRenamed("value", "line")
 
@@ -204,8 +230,11 @@ def bounded_pool(spark, folder, offset=0, limit=1000):
     return G.bounded_pool(_t(spark, folder, "kb_triples"), offset, limit)
 
 
-def bindings_flatten(spark, folder):
-    return G.bindings_flatten(_t(spark, folder, "kb_bindings"))
+def bindings_flatten(spark, folder, unreadable: str | None = None):
+    """Bindings of all readable responses; the others are listed in the new folder ``unreadable`` (default: in the run's)."""
+    responses = _t(spark, folder, "kb_bindings")
+    _set_aside(G.invalid_responses(responses), unreadable or os.path.join(_new_run(spark, folder, "bindings"), "unreadable"))
+    return G.response_bindings(responses).drop("query_kind")
 
 
 # --- similarity ------------------------------------------------------------
@@ -234,6 +263,11 @@ def minhash_similarity_join(spark, folder, threshold=0.85):
     )
 
 
+def duplicate_records(spark, folder, threshold=0.85):
+    """Records that are probably the same work under two keys."""
+    return SIM.duplicate_records(_t(spark, folder, "titles"), threshold)
+
+
 def best_candidate(spark, folder):
     return SIM.best_candidate(_t(spark, folder, "titles"), _pool(spark, folder))
 
@@ -390,12 +424,23 @@ def canonical_fallback(spark, folder):
     return H.coalesce_fields(H.scanned_lines(_t(spark, folder, "feed_lines")), fallback=True)
 
 
-def reject_bad_keys(spark, folder):
-    return H.harmonise_lines(_t(spark, folder, "feed_lines")).select("source_file", "line_no", "record_id", "accepted", "reason")
+def _checked_lines(spark, folder, run: str, extract_year: bool = False) -> DataFrame:
+    """Typed fields of all non-blank CSV lines with their key check, parsed once into the run's folder."""
+    checked = H.typed(H.harmonise_lines(_t(spark, folder, "feed_lines")), extract_year, keep=("accepted", "reason"))
+    return _set_aside(checked, os.path.join(run, "checked"))
+
 
+def reject_bad_keys(spark, folder, quarantine: str | None = None):
+    """Every CSV line with its key or the reason it has none; rejected lines are also written to a new quarantine folder."""
+    run = _new_run(spark, folder, "keys")
+    checked = _checked_lines(spark, folder, run)
+    _set_aside(H.quarantine(_t(spark, folder, "feed_lines"), checked), quarantine or os.path.join(run, "quarantine"))
+    return checked.select("source_file", "line_no", "record_id", "accepted", "reason")
 
-def rejected_rows_quarantine(spark, folder):
-    return H.quarantine(_t(spark, folder, "feed_lines"))
+
+def rejected_rows_quarantine(spark, folder, quarantine: str | None = None):
+    """The lines that cannot become records, as written to a new quarantine folder."""
+    return _set_aside(H.quarantine(_t(spark, folder, "feed_lines")), quarantine or os.path.join(_new_run(spark, folder, "quarantine"), "lines"))
 
 
 def _accepted_text(spark, folder) -> DataFrame:
@@ -431,12 +476,9 @@ def harmonise_csv_rows(spark, folder, extract_year: bool = False, quarantine: st
     quarantine and the records both read that table.  ``quarantine`` names a
     new folder for the set-aside lines (by default one inside the run folder).
     """
-    lines = _t(spark, folder, "feed_lines")
-    run = os.path.join(job_folder(spark, "harmonise", os.path.abspath(folder)), f"run-{uuid.uuid4().hex}")
-    checked_path = os.path.join(run, "checked")
-    H.typed(H.harmonise_lines(lines), extract_year, keep=("accepted", "reason")).write.parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
-    H.quarantine(lines, checked).write.parquet(quarantine or os.path.join(run, "quarantine"))
+    run = _new_run(spark, folder, "harmonise")
+    checked = _checked_lines(spark, folder, run, extract_year)
+    _set_aside(H.quarantine(_t(spark, folder, "feed_lines"), checked), quarantine or os.path.join(run, "quarantine"))
     return checked.where(F.col("accepted")).drop("accepted", "reason")
 
 
@@ -450,15 +492,26 @@ def bounded_ingest(spark, folder, max_items: int | None = 1000):
     return ranked.where(F.col("rank") <= max_items) if max_items else ranked
 
 
-def resume_files(spark, folder):
+def _lines_after_cursor(spark, folder, fields: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Accepted lines that the saved CSV cursor has not reached."""
     marks = _t(spark, folder, "stage_marks").where(F.col("stage") == "fetch_csv").select("last_value").first()
     cursor = rounds.split_cursor(marks["last_value"] if marks else None)
     lines = _t(spark, folder, "feed_lines")
     if cursor is not None:
         lines = lines.where(F.col("source_file") >= F.lit(cursor[0]))
-    checked = H.harmonise_lines(lines).select("source_file", "line_no", "record_id", "accepted")
-    accepted, _ = rounds.after_cursor(checked, cursor)
-    return accepted.select("source_file", "line_no", "record_id")
+    return rounds.after_cursor(fields(H.harmonise_lines(lines)), cursor)[0]
+
+
+def resume_files(spark, folder):
+    keys = _lines_after_cursor(spark, folder, lambda checked: checked.select("source_file", "line_no", "record_id", "accepted"))
+    return keys.select("source_file", "line_no", "record_id")
+
+
+def catalog_changes(spark, folder):
+    """What loading the new CSV lines would change in the catalog, which is left as it is."""
+    path = os.path.join(_new_run(spark, folder, "changes"), "checked")
+    new = _lines_after_cursor(spark, folder, lambda checked: _set_aside(H.typed(checked, keep=("accepted",)), path))
+    return K.record_changes(_t(spark, folder, "titles"), new, ["source_file", "line_no"])
 
 
 # --- API pages -------------------------------------------------------------
@@ -517,82 +570,158 @@ def multi_source_ingest(spark, folder):
     )
 
 
-# --- rounds ----------------------------------------------------------------
+def record_lineage(spark, folder):
+    """For every record the line or item that delivered it last, its arrivals, failed rules and link time."""
+    lines = _t(spark, folder, "feed_lines")
+    landed = lines.select("source_file", "line_no", F.col("landed_at").alias("arrived_at")).dropDuplicates(["source_file", "line_no"])
+    accepted = H.harmonise_lines(lines).where("accepted").select("record_id", "source_file", "line_no")
+    items = P.paged_json_ingest(_t(spark, folder, "feed_pages")).where("record_id is not null")
+    return record_lineage_of(
+        _t(spark, folder, "titles"), accepted.join(landed, ["source_file", "line_no"]), items.withColumnRenamed("fetched_at", "arrived_at"),
+        _t(spark, folder, "title_issues"), _t(spark, folder, "link_decisions"),
+    )
 
-def _store(spark, folder, job: str, *key) -> Store:
-    return Store(spark, job_folder(spark, job, os.path.abspath(folder), *key), folder)
 
+# --- rounds ----------------------------------------------------------------
 
-def _round_titles(store: Store) -> DataFrame:
-    return store.read("titles").select(*rounds.TITLE_COLUMNS)
+def open_catalog(spark: SparkSession, folder: str, catalog: str) -> Store:
+    """The lasting catalog of that name over the tables of ``folder``, as the last committed round left it."""
+    return Store(spark, job_folder(spark, "catalog", _name(folder), catalog), folder)
 
 
-def csv_ingest_round(spark, folder, run_ts=DEFAULT_RUN_TS, max_items: int | None = None):
-    store = _store(spark, folder, "csv_ingest_round", run_ts, max_items)
-    key = f"csv_ingest|{run_ts.isoformat()}|{max_items}"
+def _commit_once(store: Store, key: str, work: Callable[[Round], dict]) -> Callable[[str], DataFrame]:
+    """Run ``work`` in a round unless ``key`` was committed; either way, a reader of the tables as that round left them."""
     if store.find(key) is None:
         rnd = store.begin(key)
-        got = rounds.csv_ingest(rnd, _t(spark, folder, "feed_lines"), run_ts, max_items)
-        rnd.commit({"fetched": got["fetched"]})
-    return _round_titles(store)
+        rnd.commit(work(rnd))
+    return store.after(key)
 
 
-def page_ingest_round(spark, folder, run_ts=DEFAULT_RUN_TS, max_pages: int | None = 2):
-    store = _store(spark, folder, "page_ingest_round", run_ts, max_pages)
-    key = f"page_ingest|{run_ts.isoformat()}|{max_pages}"
-    if store.find(key) is None:
-        rnd = store.begin(key)
-        got = rounds.page_ingest(rnd, _t(spark, folder, "feed_pages"), run_ts, max_pages)
-        rnd.commit({"fetched": got["fetched"]})
-    return _round_titles(store)
+def csv_ingest_round(spark, folder, run_ts=DEFAULT_RUN_TS, max_items: int | None = None, catalog="csv_ingest_round"):
+    def ingest(rnd: Round) -> dict:
+        return {"fetched": rounds.csv_ingest(rnd, _t(spark, folder, "feed_lines"), run_ts, max_items)["fetched"]}
 
+    read = _commit_once(open_catalog(spark, folder, catalog), f"csv_ingest|{run_ts.isoformat()}|{max_items}", ingest)
+    return read("titles").select(*rounds.TITLE_COLUMNS)
 
-def quality_round(spark, folder, run_ts=DEFAULT_RUN_TS, scope: DataFrame | None = None):
-    store = _store(spark, folder, "quality_round", run_ts)
-    key = f"quality|{run_ts.isoformat()}"
-    if store.find(key) is None:
-        rnd = store.begin(key)
-        counters = rounds.quality_check(rnd, run_ts, scope)
-        rnd.commit(counters)
-    return store.read("title_issues").select("record_id", "rule_name", "detail", "created_at")
 
+def page_ingest_round(spark, folder, run_ts=DEFAULT_RUN_TS, max_pages: int | None = 2, catalog="page_ingest_round"):
+    def ingest(rnd: Round) -> dict:
+        return {"fetched": rounds.page_ingest(rnd, _t(spark, folder, "feed_pages"), run_ts, max_pages)["fetched"]}
 
-def linking_round(spark, folder, run_ts=DEFAULT_RUN_TS, threshold=L.DEFAULT_THRESHOLD, fail_after: str | None = None):
-    store = _store(spark, folder, "linking_round", run_ts, threshold)
-    key = f"linking|{run_ts.isoformat()}|{threshold}"
-    if store.find(key) is None:
-        rnd = store.begin(key)
-        counters = rounds.link_pending(rnd, _t(spark, folder, "kb_triples"), run_ts, threshold, fail_after=fail_after)
-        rnd.commit(counters)
-    return store.read("link_decisions")
+    read = _commit_once(open_catalog(spark, folder, catalog), f"page_ingest|{run_ts.isoformat()}|{max_pages}", ingest)
+    return read("titles").select(*rounds.TITLE_COLUMNS)
+
+
+def _quality_run(spark, folder, run_ts, scope: DataFrame | None, catalog: str) -> Callable[[str], DataFrame]:
+    ids = None if scope is None else tuple(scope.select("record_id").distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("record_id"))).first())
+    key = f"quality|{run_ts.isoformat()}|{ids}"
+    return _commit_once(open_catalog(spark, folder, catalog), key, lambda rnd: rounds.quality_check(rnd, run_ts, scope))
+
+
+def quality_round(spark, folder, run_ts=DEFAULT_RUN_TS, scope: DataFrame | None = None, catalog="quality_round"):
+    """Check the records of ``scope`` (default: all) and return the new table of issues; ``checked_records`` has the ids."""
+    return _quality_run(spark, folder, run_ts, scope, catalog)("title_issues").select("record_id", "rule_name", "detail", "created_at")
+
+
+def checked_records(spark, folder, run_ts=DEFAULT_RUN_TS, scope: DataFrame | None = None, catalog="quality_round"):
+    """The records that a quality round checked: (record_id, passed, issues), issues in rule order."""
+    return _quality_run(spark, folder, run_ts, scope, catalog)("round_checked")
+
+
+def _linking_run(spark, folder, run_ts, threshold, fail_after, catalog) -> Callable[[str], DataFrame]:
+    def link(rnd: Round) -> dict:
+        return rounds.link_pending(rnd, _t(spark, folder, "kb_triples"), run_ts, threshold, fail_after=fail_after)
 
+    return _commit_once(open_catalog(spark, folder, catalog), f"linking|{run_ts.isoformat()}|{threshold}", link)
 
-def resume_linking(spark, folder, run_ts=DEFAULT_RUN_TS, threshold=L.DEFAULT_THRESHOLD):
+
+def linking_round(spark, folder, run_ts=DEFAULT_RUN_TS, threshold=L.DEFAULT_THRESHOLD, fail_after: str | None = None, catalog="linking_round"):
+    return _linking_run(spark, folder, run_ts, threshold, fail_after, catalog)("link_decisions")
+
+
+def resume_linking(spark, folder, run_ts=DEFAULT_RUN_TS, threshold=L.DEFAULT_THRESHOLD, catalog="linking_round"):
     """Finish (or run) the linking round for ``run_ts``; return the decisions that round made.
 
     A stopped attempt left nothing committed, so the resumed round decides
     every record still pending, with the whole cascade, exactly once.
     """
-    linking_round(spark, folder, run_ts, threshold)
-    store = _store(spark, folder, "linking_round", run_ts, threshold)
-    return store.read("round_decisions").select(*L.DECISION_COLUMNS)
+    return _linking_run(spark, folder, run_ts, threshold, None, catalog)("round_decisions").select(*L.DECISION_COLUMNS)
+
+
+def relink_unmatched(spark, folder, run_ts=DEFAULT_RUN_TS, catalog="relink_unmatched"):
+    """Link records once closed as unmatched to today's graph, in place of their old decisions; return the new links."""
+    key = f"relink|{run_ts.isoformat()}"
+    read = _commit_once(open_catalog(spark, folder, catalog), key, lambda rnd: rounds.relink_unmatched(rnd, _t(spark, folder, "kb_triples"), run_ts))
+    return read("round_decisions").select(*L.DECISION_COLUMNS)
+
+
+def link_from_responses(spark, folder, run_ts=DEFAULT_RUN_TS, unreadable="skip", catalog="link_from_responses"):
+    """Link pending records to the entities of landed graph responses; return the new links.
+
+    Unreadable responses are left out and listed in the catalog's table
+    ``unreadable_responses``; with ``unreadable='fail'`` any of them ends the job first.
+    """
+    key = f"responses|{run_ts.isoformat()}|{unreadable}"
+    read = _commit_once(
+        open_catalog(spark, folder, catalog), key, lambda rnd: rounds.link_from_responses(rnd, _t(spark, folder, "kb_bindings"), run_ts, unreadable)
+    )
+    return read("round_decisions").select(*L.DECISION_COLUMNS)
+
+
+def _counter_rows(spark, rows: list[dict], lead: str = "") -> DataFrame:
+    """Counters of a few rounds as a table."""
+    columns = [*lead.split(), *rounds.ZERO]
+    return spark.createDataFrame([tuple(int(r[c]) for c in columns) for r in rows], ", ".join(f"{c} bigint" for c in columns))
 
 
 def incremental_linkage(
     spark, folder, source="csv", run_ts=DEFAULT_RUN_TS, max_items: int | None = None, max_pages: int | None = 2,
-    threshold=L.DEFAULT_THRESHOLD, skip_fetch=False, skip_match=False, export: bool = False,
+    threshold=L.DEFAULT_THRESHOLD, skip_fetch=False, skip_match=False, export: str | None = None, catalog="incremental_linkage",
 ):
-    store = _store(spark, folder, "incremental_linkage", source, run_ts, max_items, max_pages, threshold, skip_fetch, skip_match)
-    export_path = os.path.join(store.root, "export") if export else None
-    c = rounds.incremental_linkage(
-        store, source, run_ts, max_items, max_pages, threshold, skip_fetch, skip_match, export_path
+    """One whole round and its counters; ``export`` names a folder for the links as JSON Lines."""
+    store = open_catalog(spark, folder, catalog)
+    return _counter_rows(
+        spark, [rounds.incremental_linkage(store, source, run_ts, max_items, max_pages, threshold, skip_fetch, skip_match, export)]
     )
-    cols = ["fetched", "quality_passed", "quality_failed", "exact_matched", "fuzzy_matched", "unmatched"]
-    return spark.createDataFrame([tuple(int(c[k]) for k in cols)], ", ".join(f"{k} bigint" for k in cols))
 
 
-def multi_round_replay(spark, folder, start=DEFAULT_RUN_TS, max_items: int = 500):
-    store = _store(spark, folder, "multi_round_replay", start, max_items)
-    rows = rounds.multi_round_replay(store, start, max_items)
-    cols = ["round", "fetched", "quality_passed", "quality_failed", "exact_matched", "fuzzy_matched", "unmatched"]
-    return spark.createDataFrame([tuple(int(r[k]) for k in cols) for r in rows], ", ".join(f"{k} bigint" for k in cols))
+def multi_round_replay(spark, folder, start=DEFAULT_RUN_TS, max_items: int = 500, catalog="multi_round_replay"):
+    return _counter_rows(spark, rounds.multi_round_replay(open_catalog(spark, folder, catalog), start, max_items), "round")
+
+
+# Loading and linking as separate runs: CSV, link, pages, CSV again, link again.
+LOAD_THEN_LINK = (
+    {"source": "csv", "skip_match": True},
+    {"skip_fetch": True},
+    {"source": "pages", "max_pages": None, "skip_match": True},
+    {"source": "csv", "skip_match": True},
+    {"skip_fetch": True},
+)
+
+
+def load_then_link(spark, folder, start=DEFAULT_RUN_TS + dt.timedelta(days=1), catalog="load_then_link"):
+    """Load and link in separate runs over one catalog, with the counters of each run and the report after it."""
+    out = None
+    for k, settings in enumerate(LOAD_THEN_LINK, 1):
+        store = open_catalog(spark, folder, catalog)  # opened anew: a run knows only what earlier ones saved
+        key = f"load_then_link|{start.isoformat()}|{k}"
+        counters = rounds.incremental_linkage(store, run_ts=start + dt.timedelta(seconds=k), run_key=key, **settings)
+        read = store.after(key)
+        report = R.linkage_report(read("titles"), read("title_issues"), read("link_decisions"))
+        row = report.select(
+            F.lit(k).alias("run"), *[F.lit(n).cast("bigint").alias(name) for name, n in counters.items()], "total_records", "flagged_records",
+            *[F.col(status).alias(f"total_{status}") for status in R.STATUSES], "match_rate",
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def run_and_export(spark, folder, run_ts=DEFAULT_RUN_TS + dt.timedelta(days=1), status: str | None = None, output: str | None = None,
+                   catalog="run_and_export"):
+    """One whole CSV round, then the links that the catalog holds, written as JSON Lines and read back."""
+    store = open_catalog(spark, folder, catalog)
+    output = output or os.path.join(store.root, f"export-{status or 'all'}")
+    rounds.incremental_linkage(store, "csv", run_ts, export_path=output, status=status)
+    shape = X.nest_export(_enriched(spark, folder)).schema
+    return spark.read.schema(shape).json(output)

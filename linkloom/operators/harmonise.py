@@ -19,6 +19,7 @@ from linkloom.functions.text import (
     lenient_bigint,
     lenient_double,
     parse_name_list,
+    strict_json,
 )
 from linkloom.sources.csv_lines import is_csv, layouts, scan
 
@@ -130,7 +131,7 @@ def typed(fields: DataFrame, extract_year: bool = False, keep: tuple[str, ...] =
     prepared = fields.select(
         "*",
         *[strip_ws(F.col(f)).alias(f"_n_{f}") for f in numeric],
-        *[F.when(F.col(f).startswith("["), F.try_parse_json(F.col(f))).alias(f"_v_{f}") for f in LIST_FIELDS],
+        *[F.when(F.col(f).startswith("["), strict_json(F.col(f))).alias(f"_v_{f}") for f in LIST_FIELDS],
     )
     cols = {f: F.col(f) for f in TEXT_FIELDS}
     for f in INTEGER_FIELDS:

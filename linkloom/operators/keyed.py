@@ -46,6 +46,26 @@ def append_links(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(fresh.select(*stored.columns))
 
 
+def replace_links(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """All decisions of the records in ``new`` give way to the new ones; every other row stays, repeats included."""
+    return stored.join(new.select("record_id"), "record_id", "left_anti").select(*stored.columns).unionByName(new.select(*stored.columns))
+
+
+def record_changes(stored: DataFrame, incoming: DataFrame, order: Sequence[str], fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """What an upsert of ``incoming`` would do to each of its keys: (record_id, change, changed_fields).
+
+    ``change`` is 'new', 'changed' or 'same'.  Only the last arrival of a key
+    counts, and NULL equals NULL only.
+    """
+    latest = latest_per_key(incoming, "record_id", order, fields).select("record_id", F.struct(*fields).alias("new"))
+    known = stored.select("record_id", F.struct(*fields).alias("old"))
+    differs = [F.when(~F.col(f"new.{f}").eqNullSafe(F.col(f"old.{f}")), F.lit(f)) for f in fields]
+    names = F.when(F.col("old").isNotNull(), F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>"))
+    compared = latest.join(known, "record_id", "left").select("record_id", F.col("old").isNull().alias("_new"), names.alias("changed_fields"))
+    change = F.when(F.col("_new"), "new").when(F.size("changed_fields") > 0, "changed").otherwise("same")
+    return compared.select("record_id", change.alias("change"), "changed_fields")
+
+
 def upsert_entities(stored: DataFrame, linked: DataFrame, facts: DataFrame, run_ts) -> DataFrame:
     """Cache linked entities: labels from the graph, claim and description for key links.
 

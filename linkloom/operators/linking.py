@@ -20,7 +20,11 @@ def link_exact(pending: DataFrame, triples: DataFrame) -> DataFrame:
     Claims are resolved to one claimant per key before the join, so a key
     claimed by thousands of entities is a single row on the join's build side.
     """
-    claimants = resolve_claims(triples).select("claim", "entity_id")
+    return link_to_claimants(pending, resolve_claims(triples).select("claim", "entity_id"))
+
+
+def link_to_claimants(pending: DataFrame, claimants: DataFrame) -> DataFrame:
+    """Link records by key to ``claimants(claim, entity_id)``, one for each claimed key."""
     return (
         pending.select("record_id", F.col("record_id").cast("string").alias("claim"))
         .join(claimants, "claim")
@@ -50,7 +54,11 @@ def link_fuzzy(
     ``candidates`` are catalog rows (with their titles).  Confidence is the
     exact fraction 2L/N rounded half-to-even to 4 places.
     """
-    pool = unclaimed_entities(triples)
+    return link_to_pool(candidates, unclaimed_entities(triples), threshold, confirm, mode)
+
+
+def link_to_pool(candidates: DataFrame, pool: DataFrame, threshold: float, confirm: float, mode: str = "exact") -> DataFrame:
+    """Link records by title to the entities of ``pool(entity_id, label_en, label_ja)``."""
     best = best_per_record(similarity_join(candidates, pool, threshold, mode))
     confidence = ratio_half_even(F.lit(2) * F.col("lcs"), F.col("n"), 4)
     return best.where(F.col("score") > 0).select(
@@ -94,6 +102,14 @@ def link_cascade(
     return exact.unionByName(decided)
 
 
+def relinked(records: DataFrame, issues: DataFrame, links: DataFrame, triples: DataFrame,
+             threshold: float = DEFAULT_THRESHOLD, confirm: float = DEFAULT_CONFIRM) -> DataFrame:
+    """New links of valid records whose decisions so far are all 'unmatched'; those that still don't link give no row."""
+    closed = links.groupBy("record_id").agg(F.min(F.col("status") == "unmatched").alias("_closed")).where("_closed")
+    candidates = records.join(closed, "record_id", "left_semi").join(issues, "record_id", "left_anti")
+    return link_cascade(candidates, triples, threshold, confirm).where("entity_id is not null")
+
+
 def mark_unmatched(pending_rows: DataFrame, triples: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Pending records that neither key nor title could link."""
     exact = link_exact(pending_rows, triples)

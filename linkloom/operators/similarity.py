@@ -34,7 +34,7 @@ from linkloom.functions.similarity import (
     threshold_fraction,
     token_sort_key,
 )
-from linkloom.functions.text import is_blank
+from linkloom.functions.text import clean_cell, is_blank
 from linkloom.session import broadcast_if_small, cut_lineage
 
 RECORD_SLOTS = ("title", "title_english", "title_japanese")
@@ -94,8 +94,8 @@ def _keys(names: DataFrame) -> DataFrame:
     return names.withColumn("key", token_sort_key(F.col("name"))).withColumn("len", F.length("key").cast("int"))
 
 
-def _segments(ekeys: DataFrame, num: int, den: int) -> DataFrame:
-    """Cut each entity key into Dmax(lb) + 1 disjoint segments: (ekey, lb, seg, p)."""
+def _segments(ekeys: DataFrame, num: int, den: int, block: tuple[str, ...] = ()) -> DataFrame:
+    """Cut each entity key into Dmax(lb) + 1 disjoint segments: (ekey, lb, *block, seg, p)."""
     lb = F.col("lb")
     la_max = F.floor(lb * F.lit(2 * den - num) / F.lit(num))
     k = (F.floor(F.lit(den - num) * (lb + la_max) / F.lit(den)) + 1).cast("int")
@@ -112,10 +112,10 @@ def _segments(ekeys: DataFrame, num: int, den: int) -> DataFrame:
         F.sequence(F.lit(0), F.col("k") - 1),
         lambda i: F.struct(F.substring(F.col("ekey"), seg_start(i) + 1, seg_len(i)).alias("seg"), seg_start(i).alias("p")),
     )
-    return ekeys.withColumn("k", k).select("ekey", "lb", F.inline(parts))
+    return ekeys.withColumn("k", k).select("ekey", "lb", *block, F.inline(parts))
 
 
-def _record_substrings(rkeys: DataFrame, num: int, den: int) -> DataFrame:
+def _record_substrings(rkeys: DataFrame, num: int, den: int, block: tuple[str, ...] = ()) -> DataFrame:
     """Every substring of each record key with a length some compatible segment can have."""
     la = F.col("la")
     lo = F.ceil(la * F.lit(num) / F.lit(2 * den - num)).cast("int")
@@ -126,9 +126,9 @@ def _record_substrings(rkeys: DataFrame, num: int, den: int) -> DataFrame:
         return F.array(F.floor(lb / k).cast("int"), F.ceil(lb / k).cast("int"))
 
     lens = F.array_distinct(F.flatten(F.transform(F.sequence(F.greatest(lo, F.lit(1)), hi), seg_bounds)))
-    with_lens = rkeys.select("rkey", "la", F.explode(lens).alias("l")).where((F.col("l") >= 1) & (F.col("l") <= la))
+    with_lens = rkeys.select("rkey", "la", *block, F.explode(lens).alias("l")).where((F.col("l") >= 1) & (F.col("l") <= la))
     return with_lens.select(
-        "rkey", "la",
+        "rkey", "la", *block,
         F.inline(F.transform(
             F.sequence(F.lit(0), la - F.col("l")),
             lambda q: F.struct(F.substring(F.col("rkey"), q + 1, F.col("l")).alias("seg"), q.alias("q")),
@@ -150,9 +150,7 @@ def _native_filters(pairs: DataFrame, num: int, den: int) -> DataFrame:
 def _score(pairs: DataFrame, num: int, den: int) -> DataFrame:
     """The LCS scorer on distinct surviving pairs; keeps pairs reaching the threshold."""
     scored = pairs.withColumn("lcs", lcs_udf.asNondeterministic()("rkey", "ekey"))
-    return scored.where(passes(F.col("lcs"), F.col("la"), F.col("lb"), num, den)).select(
-        "rkey", "ekey", "la", "lb", "lcs"
-    )
+    return scored.where(passes(F.col("lcs"), F.col("la"), F.col("lb"), num, den))
 
 
 def _verify(pairs: DataFrame, num: int, den: int, dedupe_first: bool = False) -> DataFrame:
@@ -177,25 +175,32 @@ def _segments_pay(num: int, den: int) -> bool:
     return 4 * num >= 3 * den
 
 
-def key_pairs_exact(rkeys: DataFrame, ekeys: DataFrame, threshold: float) -> DataFrame:
+def key_pairs_exact(rkeys: DataFrame, ekeys: DataFrame, threshold: float, block: tuple[str, ...] = ()) -> DataFrame:
     """All distinct (rkey, ekey) pairs with score >= threshold, found losslessly.
 
+    With ``block``, columns of both sides, only keys that agree on them are
+    compared, and each unordered pair is returned once, smaller key first.
+
     Every filter is a function of the pair, so all of them run on the raw
     join output, map-side; only the few survivors are deduplicated and scored.
     """
     num, den = threshold_fraction(threshold)
+    once = F.col("rkey") <= F.col("ekey") if block else F.lit(True)
     if not _segments_pay(num, den):
-        return key_pairs_prefix(rkeys, ekeys, threshold)
-    segs = broadcast_if_small(_segments(ekeys, num, den), SEGMENT_BROADCAST_ROWS)
-    subs = _record_substrings(rkeys, num, den)
+        if not block:
+            return key_pairs_prefix(rkeys, ekeys, threshold)
+        pairs = key_pairs_prefix(rkeys.select("rkey", "la").distinct(), ekeys.select("ekey", "lb").distinct(), threshold)
+        return pairs.where(once).join(rkeys.drop("la"), "rkey").join(ekeys.drop("lb"), ["ekey", *block])
+    segs = broadcast_if_small(_segments(ekeys, num, den, block), SEGMENT_BROADCAST_ROWS)
+    subs = _record_substrings(rkeys, num, den, block)
     d = indel_budget(F.col("la"), F.col("lb"), num, den)
     # A segment found at shift s = q - p needs at least |s| indels before it
     # and |(la - lb) - s| after it, so both together must fit the budget.
     shift = F.col("q") - F.col("p")
     cands = (
-        subs.join(segs, "seg")
-        .where(F.abs(shift) + F.abs(F.col("la") - F.col("lb") - shift) <= d)
-        .select("rkey", "ekey", "la", "lb")
+        subs.join(segs, ["seg", *block])
+        .where(once & (F.abs(shift) + F.abs(F.col("la") - F.col("lb") - shift) <= d))
+        .select("rkey", "ekey", "la", "lb", *block)
     )
     return _verify(cands, num, den)
 
@@ -262,6 +267,32 @@ def similarity_join(
     )
 
 
+def duplicate_records(records: DataFrame, threshold: float = 0.85) -> DataFrame:
+    """Pairs of records of one type and year whose titles score >= threshold: (record_id, other_id, score).
+
+    Titles are compared within (type, year) only, and each distinct title once.
+    Missing titles, and missing types and years, match nothing.
+    """
+    block = ("type", "year")
+    named = records.where(F.col("type").isNotNull() & F.col("year").isNotNull() & clean_cell(F.col("title")).isNotNull())
+    named = _keys(named.select("record_id", *block, F.col("title").alias("name"))).drop("name")
+    keys = named.select(*block, "key", "len").distinct()
+    left = keys.withColumnsRenamed({"key": "rkey", "len": "la"})
+    right = keys.withColumnsRenamed({"key": "ekey", "len": "lb"})
+    one = named.select("record_id", *block, F.col("key").alias("rkey"))
+    other = named.select(F.col("record_id").alias("other_id"), *block, F.col("key").alias("ekey"))
+    return (
+        key_pairs_exact(left, right, threshold, block)
+        .join(one, ["rkey", *block])
+        .join(other, ["ekey", *block])
+        .where("rkey < ekey or record_id < other_id")
+        .select(
+            F.least("record_id", "other_id").alias("record_id"), F.greatest("record_id", "other_id").alias("other_id"),
+            lcs_score(F.col("lcs"), F.col("la"), F.col("lb")).alias("score"),
+        )
+    )
+
+
 def _distinct_keys(records: DataFrame, pool: DataFrame) -> tuple[DataFrame, DataFrame]:
     rkeys = _keys(record_names(records)).select(F.col("key").alias("rkey"), F.col("len").alias("la")).distinct()
     ekeys = _keys(entity_names(pool)).select(F.col("key").alias("ekey"), F.col("len").alias("lb")).distinct()

@@ -25,14 +25,11 @@ MAX_BROADCAST_FILES = 50_000
 
 
 def _split_pattern(d: str) -> str:
-    e = "\\" + d if d in "|" else d
-    if d == "\t":
-        e = "\\t"
+    e = {"\t": "\\t", "|": "\\|"}.get(d, d)
     # A cell is either quoted (runs to the next lone quote, doubled quotes
-    # inside, then any text up to the delimiter) or plain text.
-    return (
-        r'(?:^|(?<=' + e + r'))("(?:[^"]++|"")*+(?:"[^' + e + r']*+)?|[^' + e + r']*+)(?:' + e + r'|$)'
-    )
+    # inside, then any text up to the delimiter) or plain text.  A line feed
+    # put after the line ends its last cell, so an unclosed quote takes the rest.
+    return r'("(?:[^"\n]++|"")*+(?:"[^' + e + r'\n]*+)?|[^' + e + r'\n]*+)[' + e + r'\n]'
 
 
 def _unquote(cell: Column) -> Column:
@@ -45,7 +42,7 @@ def split_cells(text: Column, delimiter: Column) -> Column:
     """Split a line into cells with the file's delimiter and double-quote rules."""
     raw = F.lit(None).cast("array<string>")
     for d in DELIMITERS:
-        raw = F.when(delimiter == d, F.regexp_extract_all(text, F.lit(_split_pattern(d)), 1)).otherwise(raw)
+        raw = F.when(delimiter == d, F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_split_pattern(d)), 1)).otherwise(raw)
     return F.transform(raw, _unquote)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.text import entity_id_from_uri
+from linkloom.functions.text import entity_id_from_uri, strict_json
 
 # Graph vocabulary used by default.
 CLAIM_PREDICATE = "P4086"
@@ -110,21 +110,22 @@ def bounded_pool(triples: DataFrame, offset: int = 0, limit: int = 1000) -> Data
     return ranked.select("pool_rank", "entity_id", "label_en", "label_ja")
 
 
-# Shape of a landed graph-query response.
-BINDINGS_SCHEMA = "struct<results:struct<bindings:array<map<string,struct<value:string>>>>>"
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Landed responses with their list of bindings, NULL where the body is not a JSON object that has one."""
+    found = F.try_variant_get(strict_json(F.col("body")), "$.results.bindings", "array<variant>")
+    return responses.select("response_id", "query_kind", "body", found.alias("bindings"))
 
 
-def bindings_flatten(responses: DataFrame) -> DataFrame:
-    """One row per binding of each landed response; absent labels and description become ''."""
-    parsed = responses.select(
-        "response_id", F.from_json("body", BINDINGS_SCHEMA).alias("b")
-    ).select("response_id", F.posexplode(F.col("b.results.bindings")).alias("position", "bd"))
+def response_bindings(responses: DataFrame) -> DataFrame:
+    """One row per binding of each readable response; absent labels and description become ''."""
+    parsed = _parsed(responses).select("response_id", "query_kind", F.posexplode("bindings").alias("position", "binding"))
 
     def value(var: str) -> F.Column:
-        return F.try_element_at(F.col("bd"), F.lit(var))["value"]
+        return F.try_variant_get("binding", f"$.{var}.value", "string")
 
     return parsed.select(
         "response_id",
+        "query_kind",
         F.col("position").cast("int").alias("position"),
         entity_id_from_uri(value("item")).alias("entity_id"),
         value(CLAIM_VARIABLE).alias("claimed"),
@@ -135,9 +136,20 @@ def bindings_flatten(responses: DataFrame) -> DataFrame:
 
 
 def invalid_responses(responses: DataFrame) -> DataFrame:
-    """Responses whose body is not a JSON object with results.bindings; a round fails on any."""
-    parsed = responses.select("response_id", "query_kind", "body", F.from_json("body", BINDINGS_SCHEMA).alias("b"))
-    return parsed.where(F.col("b.results.bindings").isNull()).select("response_id", "query_kind", "body")
+    """Responses that can't be read, which is not the same as having no bindings."""
+    return _parsed(responses).where("bindings is null").select("response_id", "query_kind", "body")
+
+
+def claimants_and_pool(bindings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From ``response_bindings``: one claimant per key, and the labels of pool entities that claim nothing anywhere.
+
+    An entity may have several rows in the pool, one for each pair of labels it was given.
+    """
+    named = bindings.where("entity_id is not null")
+    claiming = named.where("claimed is not null")
+    claimants = claiming.groupBy(F.col("claimed").alias("claim")).agg(F.max("entity_id").alias("entity_id"))
+    labels = named.where("query_kind = 'pool'").select("entity_id", "label_en", "label_ja").distinct()
+    return claimants, labels.join(claiming.select("entity_id"), "entity_id", "left_anti")
 
 
 # Reference SQL (DuckDB dialect, tables as views) for the graph queries.

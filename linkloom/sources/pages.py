@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.text import lenient_bigint, lenient_double
+from linkloom.functions.text import lenient_bigint, lenient_double, strict_json
 
 ITEM_KEY = "mal_id"
 TEXT_FIELDS = ("title", "title_english", "title_japanese", "type", "status", "synopsis")
@@ -33,7 +33,7 @@ def _field(item: Column, name: str) -> Column:
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per element of ``data`` of every status-200 row whose body is an object with a data array."""
     parsed = pages.where(F.col("status_code") == 200).select(
-        "page", "fetched_at", F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>").alias("data")
+        "page", "fetched_at", F.try_variant_get(strict_json(F.col("body")), "$.data", "array<variant>").alias("data")
     )
     return parsed.select("page", "fetched_at", F.posexplode("data").alias("position", "item")).select(
         "page", "fetched_at", F.col("position").cast("int").alias("position"), "item"
@@ -54,12 +54,9 @@ def _numeric(v: Column, integer: bool) -> Column:
     text = _json_string(v)
     if integer:
         exact = F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint"))
-        number = F.try_variant_get(v, "$", "double")
-        truncated = F.when(
-            (number >= F.lit(-9.223372036854775808e18)) & (number < F.lit(9.223372036854775808e18)),
-            number.try_cast("bigint"),
-        )
-        return F.when(kind == "BIGINT", exact).when(is_number, truncated).when(text.isNotNull(), lenient_bigint(text))
+        # The number's own text keeps digits that a double would round.
+        written = F.try_variant_get(v, "$", "string")
+        return F.when(kind == "BIGINT", exact).when(is_number, lenient_bigint(written)).when(text.isNotNull(), lenient_bigint(text))
     number = F.try_variant_get(v, "$", "double")
     return F.when(is_number, number).when(text.isNotNull(), lenient_double(text))
 
@@ -115,7 +112,7 @@ def harmonise_api_items(pages: DataFrame) -> DataFrame:
 def usable_pages(pages: DataFrame) -> DataFrame:
     """Per page, its latest status-200 row with a non-empty data array: fetched_at, items, has_next."""
     parsed = pages.where(F.col("status_code") == 200).select(
-        "page", "fetched_at", F.try_parse_json("body").alias("v")
+        "page", "fetched_at", strict_json(F.col("body")).alias("v")
     ).select(
         "page", "fetched_at",
         F.size(F.try_variant_get("v", "$.data", "array<variant>")).alias("n_items"),

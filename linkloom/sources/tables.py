@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Landed inputs and stored state of one catalog.
@@ -19,3 +20,13 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a catalog folder."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that earlier runs may have written; empty if the path does not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

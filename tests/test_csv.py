@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from linkloom.operators import harmonise as H
 from linkloom.sources import csv_lines as C
 
@@ -82,3 +84,13 @@ def test_job_parses_once_and_equals_the_operator(spark, data_dir, tmp_path):
         assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
         written = spark.read.parquet(qpath)
         assert sorted(written.collect(), key=repr) == sorted(H.quarantine(lines).collect(), key=repr)
+
+
+def test_an_unclosed_quote_takes_the_rest_of_the_line(spark):
+    from linkloom.sources.csv_lines import DELIMITERS, split_cells
+
+    cases = {'1,"a,': ["1", "a,"], "a,": ["a", ""], "": [""], '"x""y",2': ['x"y', "2"], '"a"b,"c': ["ab", "c"], ",": ["", ""], '"a,b",c': ["a,b", "c"]}
+    for d in DELIMITERS:
+        lines = spark.createDataFrame([(c.replace(",", d),) for c in cases], "line string")
+        cells = [r[0] for r in lines.select(split_cells(F.col("line"), F.lit(d))).collect()]
+        assert cells == [[c.replace(",", d) for c in expected] for expected in cases.values()]

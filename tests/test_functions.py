@@ -90,3 +90,23 @@ def test_lcs_matches_textbook():
 )
 def test_scores(a, b, score):
     assert 2 * lcs_length(a, b) / (len(a) + len(b)) == pytest.approx(score)
+
+
+def test_exponents_keep_all_digits(spark):
+    from linkloom.functions.text import lenient_bigint
+
+    cases = {"9.9999999999999999999e0": 9, "1e3": 1000, "-1.5e1": -15, "1e-3": 0, "-0e5": 0, "1e19": None, "9223372036854775807e0": 2**63 - 1,
+             "0.0001e4": 1, "1e99999": None, "1e-99999999999": 0, "12.": 12, ".5e1": 5, "1e": None}
+    rows = spark.createDataFrame([(c,) for c in cases], "t string").select("t", lenient_bigint(F.col("t")).alias("n")).collect()
+    assert {r.t: r.n for r in rows} == cases
+
+
+def test_json_must_be_one_whole_value(spark):
+    from linkloom.functions.text import parse_name_list, strict_json
+
+    cases = {'["A"] x': [], '["A"]': ["A"], ' ["A"]': ['["A"]'], '["A"],["B"]': [], '["A"]]': [], "[": []}
+    rows = spark.createDataFrame([(c,) for c in cases], "t string").select("t", parse_name_list(F.col("t")).alias("n")).collect()
+    assert {r.t: r.n for r in rows} == cases
+    bodies = ['{"a": 1}\n', '{"a": 1} <html>', '{"a": 1},{"a": 2}', "", None]
+    parsed = spark.createDataFrame([(b,) for b in bodies], "t string").select(strict_json(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in parsed] == [True, False, False, False, False]
