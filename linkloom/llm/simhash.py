@@ -56,7 +56,10 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
         raise ValueError("max_bits must be 0, 1 or 2")
     segments = [[1 << bit for bit in range(low, low + SEGMENT_BITS)] for low in range(0, 64, SEGMENT_BITS)]
     ball = [0, *(flip - (1 << 64) if flip >> 63 else flip for segment in segments for flip in segment)]
-    filed = prints.select("fingerprint", F.explode(F.array(*map(F.lit, ball if max_bits else [0]))).alias("flip")).select(
+    spark = prints.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Fingerprints are small, so few tasks would get them all, and each becomes many rows.
+    filed = prints.repartition(tasks).select("fingerprint", F.explode(F.array(*map(F.lit, ball if max_bits else [0]))).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("key")
     )
     met = filed.groupBy("key").agg(F.collect_set("fingerprint").alias("found")).where("size(found) > 1")
