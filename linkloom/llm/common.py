@@ -80,6 +80,9 @@ def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], list], schema: T
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 yield pa.RecordBatch.from_arrays(each(batch.slice(first, ROWS_AT_ONCE)), schema.names)
+        # The worker may stay idle beside later stages, so it gives back what its batches took.
+        batch = None
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

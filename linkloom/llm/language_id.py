@@ -78,19 +78,23 @@ class LanguageFilter:
         return self.languages[best], float(share[best])
 
 
-def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most_documents: int = 8000) -> LanguageFilter:
+def learn_languages(
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", most_documents: int = 8000
+) -> LanguageFilter:
     """Learn which n-grams each language uses from about ``most_documents`` of its distinct texts, or all if there are fewer.
 
-    A text that was copied often counts once.  The n-grams are counted by Spark;
-    the driver gets one row for each language and frequent n-gram of this
-    bounded sample.  Without labelled texts, an empty table among them, no
-    language is known.
+    A text that was copied often counts once, as the document with the smallest
+    id; rows without an id are not learned from.  The n-grams are counted by Spark; the driver gets
+    one row for each language and frequent n-gram of this bounded sample.
+    Without labelled texts, an empty table among them, no language is known.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col, F.lit("sample")).alias("draw"))
-    sizes = rows.select("lang", "draw").distinct().groupBy("lang").agg(F.count("*").alias("size"))
+    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
+    rows = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    distinct = rows.groupBy("lang", F.xxhash64("text", F.lit("sample")).alias("draw")).agg(F.min("id").alias("id"))
+    sizes = distinct.groupBy("lang").agg(F.count("*").alias("size"))
     drawn = F.pmod("draw", F.lit(1_000_000)) < 1_000_000 * most_documents / F.col("size")
-    sample = rows.join(F.broadcast(sizes), "lang").where(drawn).dropDuplicates(["lang", "draw"]).select("text", "lang")
+    ids = distinct.join(F.broadcast(sizes), "lang").where(drawn).select("id")
+    sample = rows.join(F.broadcast(ids), "id", "left_semi").select("text", "lang")
 
     def count(batch: pa.RecordBatch) -> list:
         each = [np.unique(grams(t), return_counts=True) for t in batch.column("text").to_pylist()]
