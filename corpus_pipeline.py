@@ -53,9 +53,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode every text and check that its ids decode to it."""
+    """Encode every text and add a digest of what its ids decode to.
+
+    The ids are written before they are decoded.  In one step, each task would
+    keep two Python workers with their batches in memory.
+    """
     ranks = byte_bpe.default_ranks()
-    both = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    both = byte_bpe.decode(stored(byte_bpe.encode(docs, ranks)), ranks)
     return both.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
