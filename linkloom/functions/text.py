@@ -22,8 +22,6 @@ MISSING_SENTINELS = ("", "Unknown", "UNKNOWN")
 # alone), optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
-# Places up to which an exponent moves the decimal point; numbers beyond are far outside int64.
-_MOST_DIGITS = 1000
 _INFINITY = r"^(?i)[+-]?(inf|infinity)$"
 
 
@@ -47,7 +45,7 @@ def lenient_bigint(c: Column, stripped: bool = False) -> Column:
     """Parse text as a decimal number truncated toward zero, else NULL.
 
     The part before the decimal point is cast exactly, so long keys keep their
-    digits; an exponent first moves the point within the text.  Results outside
+    digits; numbers with an exponent go through a decimal.  Results outside
     int64 become NULL.
     Pass a column reference (``stripped=True`` when already stripped): the
     text is used several times in the expression.
@@ -55,12 +53,10 @@ def lenient_bigint(c: Column, stripped: bool = False) -> Column:
     s = c if stripped else strip_ws(c)
     whole = F.regexp_replace(s, r"\.[0-9]*$", "")
     without_exponent = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
-    before, after = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1), F.regexp_extract(s, r"\.([0-9]*)", 1)
-    exponent = F.regexp_extract(s, r"[eE]([+-]?[0-9]+)$", 1).try_cast("decimal(38,0)")
-    point = F.least(F.greatest(F.length(before) + exponent, F.lit(0)), F.lit(_MOST_DIGITS)).cast("int")
-    shifted = F.concat(F.when(s.startswith("-"), "-").otherwise(""), F.lit("0"), F.rpad(F.concat(before, after), point, "0"))
+    # More than 18 places would be rounded, not cut.
+    scaled = F.regexp_replace(s, r"(\.[0-9]{18})[0-9]+", "$1").try_cast("decimal(38,18)")
     return F.when(s.rlike(_INTEGER), s.try_cast("bigint")).when(
-        s.rlike(_DECIMAL), F.when(s.rlike("[eE]"), shifted.try_cast("bigint")).otherwise(without_exponent)
+        s.rlike(_DECIMAL), F.when(s.rlike("[eE]"), scaled.try_cast("bigint")).otherwise(without_exponent)
     )
 
 
