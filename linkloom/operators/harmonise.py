@@ -153,8 +153,9 @@ def harmonise_lines(lines: DataFrame, extract_year: bool = False) -> DataFrame:
 
 def harmonise_csv_rows(lines: DataFrame, extract_year: bool = False) -> DataFrame:
     """One typed record per accepted line: source_file, line_no and the 15 fields."""
-    checked = harmonise_lines(lines)
-    return typed(checked.where(F.col("accepted")), extract_year)
+    # Unpacking a list of one keeps the filter below from splitting and cleaning the line once more for each use.
+    fields = coalesce_fields(scanned_lines(lines)).select(F.inline(F.array(F.struct("*"))))
+    return typed(key_check(fields).where(F.col("accepted")), extract_year)
 
 
 def clean_sentinels(lines: DataFrame) -> DataFrame:
