@@ -268,6 +268,16 @@ def duplicate_records(spark, folder, threshold=0.85):
     return SIM.duplicate_records(_t(spark, folder, "titles"), threshold)
 
 
+def work_groups(spark, folder, threshold=L.DEFAULT_THRESHOLD):
+    """Every record with the work it belongs to, by chains of duplicates, and the entities of that work."""
+    return SIM.work_groups(_t(spark, folder, "titles"), _t(spark, folder, "link_decisions"), threshold)
+
+
+def link_accuracy(spark, folder):
+    """Precision and recall of linking by title, for several thresholds."""
+    return L.link_accuracy(_t(spark, folder, "titles"), _t(spark, folder, "kb_triples"))
+
+
 def best_candidate(spark, folder):
     return SIM.best_candidate(_t(spark, folder, "titles"), _pool(spark, folder))
 
@@ -656,6 +666,16 @@ def relink_unmatched(spark, folder, run_ts=DEFAULT_RUN_TS, catalog="relink_unmat
     return read("round_decisions").select(*L.DECISION_COLUMNS)
 
 
+def recheck_links(spark, folder, run_ts=DEFAULT_RUN_TS, apply=False, catalog="recheck_links"):
+    """Compare confirmed links with what today's titles and graph give; ``apply`` replaces those that no longer hold."""
+    store, triples = open_catalog(spark, folder, catalog), _t(spark, folder, "kb_triples")
+    if apply:
+        found = _commit_once(store, f"recheck|{run_ts.isoformat()}", lambda rnd: rounds.recheck_matched(rnd, triples, run_ts))("round_rechecked")
+    else:
+        found = L.recheck_links(store.read("titles"), store.read("link_decisions"), triples)
+    return found.select("record_id", "stored_entities", "entity_id", "match_method", "confidence", "change")
+
+
 def link_from_responses(spark, folder, run_ts=DEFAULT_RUN_TS, unreadable="skip", catalog="link_from_responses"):
     """Link pending records to the entities of landed graph responses; return the new links.
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import ratio_half_even
 from linkloom.operators.similarity import best_per_record, similarity_join
-from linkloom.sources.graph import resolve_claims, unclaimed_entities
+from linkloom.sources.graph import claiming_entities, claims, resolve_claims, unclaimed_entities
 
 DECISION_COLUMNS = ("record_id", "entity_id", "match_method", "confidence", "status")
 DEFAULT_THRESHOLD = 0.85
 DEFAULT_CONFIRM = 0.85
+# Thresholds, in percent, at which the accuracy of linking by title is measured.
+ACCURACY_PERCENTS = (70, 75, 80, 85, 90, 95, 100)
 
 
 def link_exact(pending: DataFrame, triples: DataFrame) -> DataFrame:
@@ -110,6 +112,49 @@ def relinked(records: DataFrame, issues: DataFrame, links: DataFrame, triples: D
     return link_cascade(candidates, triples, threshold, confirm).where("entity_id is not null")
 
 
+def recheck_links(records: DataFrame, links: DataFrame, triples: DataFrame,
+                  threshold: float = DEFAULT_THRESHOLD, confirm: float = DEFAULT_CONFIRM) -> DataFrame:
+    """Today's decision for every record that is matched to an entity, beside the entities stored for it.
+
+    ``change`` is 'lost' if nothing links today, 'same' if the only stored entity
+    is today's, else 'changed'.
+    """
+    matched = links.where("status = 'matched' and entity_id is not null")
+    stored = matched.groupBy("record_id").agg(F.array_sort(F.collect_set("entity_id")).alias("stored_entities"))
+    today = link_cascade(records.join(stored, "record_id", "left_semi"), triples, threshold, confirm)
+    change = F.when(F.col("entity_id").isNull(), "lost").when(F.col("stored_entities") == F.array("entity_id"), "same").otherwise("changed")
+    return today.join(stored, "record_id").select("*", change.alias("change"))
+
+
+def link_accuracy(records: DataFrame, triples: DataFrame, percents: tuple[int, ...] = ACCURACY_PERCENTS) -> DataFrame:
+    """How often linking by title finds the right entity, for each threshold.
+
+    Entities that claim keys serve as candidates, as their claims tell which
+    links are right.  ``known`` counts the records that any entity claims,
+    ``linked`` those whose best candidate reaches the threshold and ``correct``
+    those where it claims the record.
+    """
+    keys = records.select("record_id", F.col("record_id").cast("string").alias("claim"))
+    right = claims(triples).join(keys, "claim").select("record_id", "entity_id", F.lit(True).alias("right"))
+    known = right.select("record_id", F.lit(True).alias("known")).distinct()
+    best = best_per_record(similarity_join(records, claiming_entities(triples), min(percents) / 100))
+    judged = (
+        records.select("record_id").join(known, "record_id", "left")
+        .join(best, "record_id", "left").join(right, ["record_id", "entity_id"], "left")
+    )
+    counts = [F.count("known").alias("known")]
+    for p in percents:
+        linked = F.lit(200) * F.col("lcs") >= F.lit(p) * F.col("n")
+        counts += [F.count_if(linked).alias(f"linked_{p}"), F.count_if(linked & F.col("right")).alias(f"correct_{p}")]
+    each = F.array(*[
+        F.struct(F.lit(p).alias("threshold_pct"), "known", F.col(f"linked_{p}").alias("linked"), F.col(f"correct_{p}").alias("correct"))
+        for p in percents
+    ])
+    return judged.agg(*counts).select(F.inline(each)).select(
+        "*", F.try_divide("correct", "linked").alias("precision"), F.try_divide("correct", "known").alias("recall")
+    )
+
+
 def mark_unmatched(pending_rows: DataFrame, triples: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Pending records that neither key nor title could link."""
     exact = link_exact(pending_rows, triples)

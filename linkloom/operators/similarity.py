@@ -35,6 +35,7 @@ from linkloom.functions.similarity import (
     token_sort_key,
 )
 from linkloom.functions.text import clean_cell, is_blank
+from linkloom.operators.components import components
 from linkloom.session import broadcast_if_small, cut_lineage
 
 RECORD_SLOTS = ("title", "title_english", "title_japanese")
@@ -267,24 +268,35 @@ def similarity_join(
     )
 
 
+WORK_BLOCK = ("type", "year")
+
+
+def _work_keys(records: DataFrame) -> DataFrame:
+    """(record_id, type, year, key, len) of every record; the key is NULL where the title or its type or year is missing."""
+    named = F.col("type").isNotNull() & F.col("year").isNotNull() & clean_cell(F.col("title")).isNotNull()
+    return _keys(records.select("record_id", *WORK_BLOCK, F.when(named, F.col("title")).alias("name"))).drop("name")
+
+
+def _similar_works(keys: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of title keys of one type and year that score >= threshold, smaller key first."""
+    left = keys.select(F.col("key").alias("rkey"), F.col("len").alias("la"), *WORK_BLOCK)
+    right = keys.select(F.col("key").alias("ekey"), F.col("len").alias("lb"), *WORK_BLOCK)
+    return key_pairs_exact(left, right, threshold, WORK_BLOCK)
+
+
 def duplicate_records(records: DataFrame, threshold: float = 0.85) -> DataFrame:
     """Pairs of records of one type and year whose titles score >= threshold: (record_id, other_id, score).
 
     Titles are compared within (type, year) only, and each distinct title once.
     Missing titles, and missing types and years, match nothing.
     """
-    block = ("type", "year")
-    named = records.where(F.col("type").isNotNull() & F.col("year").isNotNull() & clean_cell(F.col("title")).isNotNull())
-    named = _keys(named.select("record_id", *block, F.col("title").alias("name"))).drop("name")
-    keys = named.select(*block, "key", "len").distinct()
-    left = keys.withColumnsRenamed({"key": "rkey", "len": "la"})
-    right = keys.withColumnsRenamed({"key": "ekey", "len": "lb"})
-    one = named.select("record_id", *block, F.col("key").alias("rkey"))
-    other = named.select(F.col("record_id").alias("other_id"), *block, F.col("key").alias("ekey"))
+    named = _work_keys(records).where("key is not null")
+    one = named.select("record_id", *WORK_BLOCK, F.col("key").alias("rkey"))
+    other = named.select(F.col("record_id").alias("other_id"), *WORK_BLOCK, F.col("key").alias("ekey"))
     return (
-        key_pairs_exact(left, right, threshold, block)
-        .join(one, ["rkey", *block])
-        .join(other, ["ekey", *block])
+        _similar_works(named.drop("record_id").distinct(), threshold)
+        .join(one, ["rkey", *WORK_BLOCK])
+        .join(other, ["ekey", *WORK_BLOCK])
         .where("rkey < ekey or record_id < other_id")
         .select(
             F.least("record_id", "other_id").alias("record_id"), F.greatest("record_id", "other_id").alias("other_id"),
@@ -293,6 +305,34 @@ def duplicate_records(records: DataFrame, threshold: float = 0.85) -> DataFrame:
     )
 
 
+def work_groups(records: DataFrame, links: DataFrame, threshold: float = 0.85) -> DataFrame:
+    """Every record with its work: (record_id, work_id, n_records, entity_ids).
+
+    A chain of duplicates makes one work, named by its smallest record_id.
+    ``entity_ids`` are the entities that any record of the work is matched to.
+    Records with equal titles share one node, so a title stored thousands of
+    times adds one node to the chains, not a link for each pair.
+    """
+    named = _work_keys(records)
+    nodes = named.where("key is not null").groupBy(*WORK_BLOCK, "key", "len").agg(F.min("record_id").alias("node"))
+    edges = (
+        _similar_works(nodes.drop("node"), threshold)
+        .where("rkey < ekey")
+        .join(nodes.select(*WORK_BLOCK, F.col("key").alias("rkey"), F.col("node").alias("a")), ["rkey", *WORK_BLOCK])
+        .join(nodes.select(*WORK_BLOCK, F.col("key").alias("ekey"), F.col("node").alias("b")), ["ekey", *WORK_BLOCK])
+    )
+    titled = nodes.join(components(edges.select("a", "b")), "node", "left").select(
+        *WORK_BLOCK, "key", F.coalesce("component", "node").alias("work_id")
+    )
+    works = named.join(titled, [*WORK_BLOCK, "key"], "left").select("record_id", F.coalesce("work_id", "record_id").alias("work_id"))
+    matched = links.where("status = 'matched' and entity_id is not null").select("record_id", "entity_id").distinct()
+    entities = works.join(matched, "record_id").groupBy("work_id").agg(F.array_sort(F.collect_set("entity_id")).alias("entity_ids"))
+    sizes = works.groupBy("work_id").agg(F.count(F.lit(1)).alias("n_records"))
+    return works.join(sizes, "work_id").join(entities, "work_id", "left").select(
+        "record_id", "work_id", "n_records", F.coalesce("entity_ids", F.array().cast("array<string>")).alias("entity_ids")
+    )
+
+
 def _distinct_keys(records: DataFrame, pool: DataFrame) -> tuple[DataFrame, DataFrame]:
     rkeys = _keys(record_names(records)).select(F.col("key").alias("rkey"), F.col("len").alias("la")).distinct()
     ekeys = _keys(entity_names(pool)).select(F.col("key").alias("ekey"), F.col("len").alias("lb")).distinct()

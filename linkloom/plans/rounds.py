@@ -18,7 +18,16 @@ from linkloom.functions.sequence import ordinal_within
 from linkloom.operators import harmonise as H
 from linkloom.operators.export import enrich_links, filter_by_status, nest_export
 from linkloom.operators.keyed import RECORD_FIELDS, append_links, replace_links, upsert_entities, upsert_records
-from linkloom.operators.linking import DEFAULT_CONFIRM, DEFAULT_THRESHOLD, link_cascade, link_to_claimants, link_to_pool, relinked
+from linkloom.operators.linking import (
+    DECISION_COLUMNS,
+    DEFAULT_CONFIRM,
+    DEFAULT_THRESHOLD,
+    link_cascade,
+    link_to_claimants,
+    link_to_pool,
+    recheck_links,
+    relinked,
+)
 from linkloom.operators.quality import quality_split, replace_issues
 from linkloom.operators.scope import pending_records
 from linkloom.plans.store import Round, Store
@@ -226,6 +235,18 @@ def relink_unmatched(rnd: Round, triples: DataFrame, run_ts, threshold: float =
     return {"relinked": decisions.count()}
 
 
+def recheck_matched(rnd: Round, triples: DataFrame, run_ts, threshold: float = DEFAULT_THRESHOLD, confirm: float = DEFAULT_CONFIRM) -> dict:
+    """Replace matched decisions that today's titles and graph no longer support by today's."""
+    links = rnd.read("link_decisions")
+    found = rnd.write("round_rechecked", recheck_links(rnd.read("titles"), links, triples, threshold, confirm))
+    decisions = found.where("change <> 'same'").select(*DECISION_COLUMNS, F.lit(run_ts).cast("timestamp").alias("matched_at"))
+    replaced = decisions.select("record_id", F.lit("matched").alias("status"))
+    kept = links.join(replaced, ["record_id", "status"], "left_anti").select(*links.columns)
+    rnd.write("link_decisions", kept.unionByName(decisions))
+    cache_entities(rnd, decisions, triples, run_ts)
+    return {"replaced": decisions.count()}
+
+
 class UnreadableResponses(ValueError):
     """Landed graph responses that are no valid answers, so nothing can be said about their entities."""
 

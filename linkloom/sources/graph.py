@@ -101,6 +101,11 @@ def unclaimed_entities(triples: DataFrame) -> DataFrame:
     )
 
 
+def claiming_entities(triples: DataFrame) -> DataFrame:
+    """Series-class entities that claim at least one key, with their labels."""
+    return entity_facts(triples).where(F.col("is_series") & F.col("has_claim")).select("entity_id", "label_en", "label_ja")
+
+
 def bounded_pool(triples: DataFrame, offset: int = 0, limit: int = 1000) -> DataFrame:
     """A window of the pool in entity_id order: positions offset+1 .. offset+limit."""
     # A top-k over the pool (each task keeps at most offset + limit rows),
