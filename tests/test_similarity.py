@@ -150,3 +150,33 @@ def test_minhash_recall_counts_the_lossless_pairs(spark):
         # Keys under ten code points take the exact path inside the MinHash join.
         if r.max_length < 10:
             assert r.minhash_pairs == r.exact_pairs
+
+
+def test_pieces_find_long_and_short_pairs_and_few_others(spark):
+    # Made-up keys of 4 to 90 letters, each with an altered copy.
+    rnd = random.Random(11)
+    left = ["".join(rnd.choice("abcdefghijkl ") for _ in range(rnd.choice([4, 9, 12, 19, 26, 44, 52, 60, 90]))).strip("  ") + "x" for _ in range(250)]
+    right = []
+    for key in left:
+        chars = list(key)
+        for _ in range(rnd.randint(0, len(chars) // 6)):
+            at = rnd.randrange(len(chars))
+            chars[at:at + 1] = rnd.choice([[], [chars[at], "y"], ["z"]])
+        right.append("".join(chars) or "x")
+    truth = {(a, b) for a in left for b in right if 2 * lcs_length(a, b) * 20 >= 17 * (len(a) + len(b))}
+    r = spark.createDataFrame([(a, len(a)) for a in set(left)], "rkey string, la int")
+    e = spark.createDataFrame([(b, len(b)) for b in set(right)], "ekey string, lb int")
+    assert {(p.rkey, p.ekey) for p in S.key_pairs_exact(r, e, 0.85).collect()} == truth
+    # Candidates cost time: unlike keys must hardly ever meet.
+    assert S._piece_candidates(r, e, 17, 20, ()).distinct().count() < 2 * len(truth)
+
+
+def test_best_candidate_looks_at_each_label_once(spark):
+    # Made-up titles: one label that 3,000 entities and 3,000 records share, and one a little different.
+    rdf = spark.range(3000).selectExpr("id as record_id", "if(id % 2 = 0, 'Paper Lantern', 'Paper Lanterns') as title",
+                                       "cast(null as string) as title_english", "cast(null as string) as title_japanese")
+    pdf = spark.range(3000).selectExpr("concat('Q', id + 1000) as entity_id", "'paper lantern' as label_en", "'' as label_ja")
+    best = S.best_candidate(rdf, pdf, 0.85).groupBy("entity_id", "lcs", "n").count().collect()
+    assert sorted(tuple(b) for b in best) == [("Q1000", 13, 26, 1500), ("Q1000", 13, 27, 1500)]
+    far = S.best_candidate(rdf, pdf.selectExpr("entity_id", "'pan' as label_en", "label_ja")).groupBy("entity_id", "lcs", "n").count().collect()
+    assert sorted(tuple(b) for b in far) == [("Q1000", 2, 16, 1500), ("Q1000", 2, 17, 1500)]
