@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from linkloom.functions.similarity import lcs_length
+from linkloom.functions.similarity import close_pairs, closest_labels, lcs_length
 from linkloom.operators import similarity as S
 
 
@@ -180,3 +180,23 @@ def test_best_candidate_looks_at_each_label_once(spark):
     assert sorted(tuple(b) for b in best) == [("Q1000", 13, 26, 1500), ("Q1000", 13, 27, 1500)]
     far = S.best_candidate(rdf, pdf.selectExpr("entity_id", "'pan' as label_en", "label_ja")).groupBy("entity_id", "lcs", "n").count().collect()
     assert sorted(tuple(b) for b in far) == [("Q1000", 2, 16, 1500), ("Q1000", 2, 17, 1500)]
+
+
+def test_blocks_of_keys_give_the_pairs_and_the_best_of_comparing_all():
+    # Made-up titles that share a long beginning, some very long, some of characters that no other title has.
+    rnd = random.Random(12)
+    texts = [f"2 clockwork: {''.join(rnd.choice('aeiou' if k % 2 else 'kmrst') for k in range(6))}" for _ in range(120)]
+    texts += ["".join(rnd.choice("abc ") for _ in range(rnd.choice([1, 5, 63, 64, 65, 90]))) + "x" for _ in range(80)]
+    rare = ["".join(chr(0x4E00 + 8 * i + k) for k in range(8)) for i in range(60)]
+    keys, labels = [*texts[::2], *rare, ""], [*texts[1::2], *[t[:3] + "y" + t[4:] for t in rare], "", *texts[:20:2]]
+    for num, den in ((17, 20), (7, 10), (1, 1)):
+        truth = {
+            (i, j): c for i, a in enumerate(keys) for j, b in enumerate(labels)
+            if a and b and 2 * (c := lcs_length(a, b)) * den >= num * (len(a) + len(b))
+        }
+        found = [(int(i), int(j), int(c)) for batch in close_pairs(keys, labels, num, den) for i, j, c in zip(*batch)]
+        assert len(found) == len(truth) and {(i, j): c for i, j, c in found} == truth
+        at, common, total = closest_labels(keys, labels, num, den)
+        for i, key in enumerate(keys):
+            mine = [(-2 * c / (len(key) + len(labels[j])), j, c) for (k, j), c in truth.items() if k == i]
+            assert (at[i] == -1) if not mine else ((at[i], common[i]) == min(mine)[1:] and total[i] == len(key) + len(labels[at[i]]))
