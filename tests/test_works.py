@@ -5,6 +5,7 @@ import uuid
 
 from linkloom import jobs
 from linkloom.functions.similarity import lcs_length
+from linkloom.operators import similarity
 from linkloom.operators.linking import link_accuracy, recheck_links
 from linkloom.operators.similarity import duplicate_records, work_groups
 from linkloom.sources.tables import read_table
@@ -108,3 +109,17 @@ def test_applying_a_recheck_leaves_only_links_that_hold(spark, small):
     assert kept(r for r in now if r not in new) == kept(stored.collect())
     later = jobs.recheck_links(spark, small, TS + dt.timedelta(days=1), apply=True, catalog=catalog).collect()
     assert {r.change for r in later} <= {"same"}
+
+
+def test_large_years_are_compared_in_parts(spark, monkeypatch):
+    # Made-up titles of one year, more than a part holds.
+    monkeypatch.setattr(similarity, "WORK_PART_KEYS", 7)
+    titles = [f"clockwork {a}{b}{c}" for a in "kr" for b in "aeiou" for c in ("na", "no", "shi", "Na")]
+    rows = [(i, t, "TV" if i % 9 else "Movie", 1999) for i, t in enumerate(titles)]
+    df = spark.createDataFrame(rows, "record_id bigint, title string, type string, year bigint")
+    truth = {
+        (i, j) for i, a, kind, _ in rows for j, b, other, _ in rows
+        if i < j and kind == other and 40 * lcs_length(a.lower(), b.lower()) >= 17 * (len(a) + len(b))
+    }
+    found = [(r.record_id, r.other_id) for r in duplicate_records(df, 0.85).collect()]
+    assert len(found) == len(truth) and set(found) == truth
