@@ -200,3 +200,14 @@ def test_blocks_of_keys_give_the_pairs_and_the_best_of_comparing_all():
         for i, key in enumerate(keys):
             mine = [(-2 * c / (len(key) + len(labels[j])), j, c) for (k, j), c in truth.items() if k == i]
             assert (at[i] == -1) if not mine else ((at[i], common[i]) == min(mine)[1:] and total[i] == len(key) + len(labels[at[i]]))
+
+
+def test_titles_with_only_a_common_beginning_are_no_minhash_candidates(spark):
+    # Made-up titles: the first two differ by one letter, the third has another ending.
+    first, near, other = (f"restless clockwork kingdom {end}" for end in ("abhjpquv", "abhjpquy", "火水山川空海星月"))
+    rkeys = spark.createDataFrame([(first, len(first))], "rkey string, la int")
+    ekeys = spark.createDataFrame([(k, len(k)) for k in (near, other)], "ekey string, lb int")
+    found = S._minhash_candidates(rkeys, ekeys, 17, 20, S.MINHASH_BANDS, S.MINHASH_ROWS)
+    assert {r.ekey for r in found.collect()} == {near}
+    bands = [S._minhash_bands(k, *k.columns, S.MINHASH_BANDS, S.MINHASH_ROWS) for k in (rkeys, ekeys)]
+    assert {r.ekey for r in bands[0].join(bands[1], ["band", "bh"]).collect()} == {near, other}
