@@ -211,3 +211,19 @@ def test_titles_with_only_a_common_beginning_are_no_minhash_candidates(spark):
     assert {r.ekey for r in found.collect()} == {near}
     bands = [S._minhash_bands(k, *k.columns, S.MINHASH_BANDS, S.MINHASH_ROWS) for k in (rkeys, ekeys)]
     assert {r.ekey for r in bands[0].join(bands[1], ["band", "bh"]).collect()} == {near, other}
+
+
+def test_pairs_are_counted_over_all_blocks_of_keys(spark, monkeypatch):
+    monkeypatch.setattr(S, "CLOSE_BLOCK_KEYS", 9)
+    keys, labels = ({" ".join(sorted(n.split())) for n in made_up_names(seed, 40, WORDS)} - {""} for seed in (11, 12))
+    expected = {}
+    for a in keys:
+        for b in labels:
+            if 40 * lcs_length(a, b) >= 17 * (len(a) + len(b)):
+                band = min(len(a), len(b)).bit_length() - 1
+                expected[band] = expected.get(band, 0) + 1
+    found = S._count_pairs(
+        spark.createDataFrame([(k, len(k)) for k in keys], "rkey string, la int"),
+        spark.createDataFrame([(k, len(k)) for k in labels], "ekey string, lb int"), 0.85,
+    )
+    assert {r.band: r.exact_pairs for r in found.collect()} == expected and len(expected) > 2
